@@ -35,21 +35,19 @@ class NaiveBayesModel:
     log_likelihood: list
     smoothing: float
 
-    def scores(self) -> list[Column]:
-        """Per class: log prior + sum over features of x_j * log likelihood."""
+    def weights(self, all_features=None) -> list[list[float]]:
+        """Log likelihoods per class over `all_features` (0 for features the model lacks)."""
+        all_features = list(all_features or self.features)
         out = []
-        for prior, theta in zip(self.log_prior, self.log_likelihood):
-            total = F.lit(prior)
-            for f, t in zip(self.features, theta):
-                total = total + F.col(f).cast("double") * F.lit(t)
-            out.append(total)
+        for theta in self.log_likelihood:
+            by_name = dict(zip(self.features, theta))
+            out.append([by_name.get(f, 0.0) for f in all_features])
         return out
 
     def predict(self) -> Column:
         """Label of the best-scoring class; the smallest label on exact ties."""
-        best = F.greatest(*[F.struct(s.alias("s"), F.lit(-i).alias("i")) for i, s in enumerate(self.scores())])
-        labels = F.array(*[F.lit(c) for c in self.classes])
-        return F.element_at(labels, 1 - best["i"])
+        x = feature_vector(self.features)
+        return predict_with(x, F.lit(self.log_prior), F.lit(self.weights()), self.classes)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """(class, feature, log_prob): the prior has feature null."""
@@ -60,6 +58,29 @@ class NaiveBayesModel:
         return spark.createDataFrame(rows, "class int, feature string, log_prob double")
 
 
+def feature_vector(features) -> Column:
+    return F.array(*[F.col(f).cast("double") for f in features])
+
+
+def class_scores(x: Column, priors: Column, weights: Column) -> Column:
+    """Per class: log prior + x . log likelihoods (arrays, evaluated per row)."""
+    return F.zip_with(
+        priors, weights,
+        lambda p, w: p + F.aggregate(F.zip_with(w, x, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v),
+    )
+
+
+def predict_with(x: Column, priors: Column, weights: Column, classes) -> Column:
+    """Label of the best class for literal (or per-row) priors and weights; smallest label on ties.
+
+    The model enters the plan as two small array literals, so the expression
+    stays the same size whatever the number of features and classes.
+    """
+    scored = class_scores(x, priors, weights)
+    best = F.array_max(F.transform(scored, lambda v, i: F.struct(v.alias("s"), (-i).alias("i"))))
+    return F.element_at(F.array(*[F.lit(c) for c in classes]), 1 - best["i"])
+
+
 def class_feature_sums(df: DataFrame, label: str, features, by=()) -> list:
     """[(group tuple, label, rows, [feature sums])], one aggregation, gathered (classes x groups rows)."""
     by = list(by)

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
+# Groups up to this many values are ranked directly by one window pass: a
+# bounded amount of work for one task, cheaper than sketching first.
+DIRECT_RANK_LIMIT = 2_000_000
 _WIDEN_ROUNDS = 5
 
 
@@ -58,8 +61,8 @@ def order_statistics(
             raise ValueError(f"rank {r} outside 1..{sizes.get(g, 0)} for group {g!r}")
 
     eps = 1.0 / accuracy
-    brackets = {}
-    pending = list(targets)
+    brackets = {t: (None, None, 0) for t in targets if sizes[t[0]] <= DIRECT_RANK_LIMIT}
+    pending = [t for t in targets if t not in brackets]
     margin = 2.0
     for _ in range(_WIDEN_ROUNDS):
         if not pending:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.operators import metrics, sampling, trees
-from custlens.operators.bayes import NaiveBayesModel, fit_naive_bayes, fold_models
+from custlens.operators.bayes import NaiveBayesModel, feature_vector, fit_naive_bayes, fold_models, predict_with
 from custlens.operators.tuning import best_candidate, cross_validate, param_grid, summarize
 from custlens.plans.prepare_jobs import negative_feature
 from custlens.plans.sample_jobs import FOLDS, KEY, LABEL, SEED, TRAIN_SHARE, income_classes
@@ -23,7 +23,7 @@ from custlens.session import materialize, output_path
 from custlens.sources.schemas import CLASSIFICATION_FEATURES
 
 FEATURES = CLASSIFICATION_FEATURES
-TUNING_PARALLELISM = 4
+TUNING_PARALLELISM = 8
 
 
 @dataclass
@@ -88,15 +88,27 @@ def tuning_rows(table: DataFrame, drop_negative: str = "no") -> DataFrame:
 
 
 def _bayes_fold_scores(data: DataFrame, grid: list) -> list:
-    """[(candidate, fold, accuracy)] for naive Bayes: one aggregation of fold sums, one scoring pass."""
+    """[(candidate, fold, accuracy)] for naive Bayes: one aggregation of fold sums, one scoring pass.
+
+    Each row is scored by the model of its own fold, picked from an array
+    literal indexed by fold; a class missing from a fold's training rows gets
+    a log prior of minus infinity.
+    """
     models = fold_models(data, LABEL, FEATURES, "fold", [g["smoothing"] for g in grid])
     folds = sorted({f for f, _ in models})
+    classes = sorted({c for m in models.values() for c in m.classes})
+    x = feature_vector(FEATURES)
     accs = []
     for c, g in enumerate(grid):
-        pred = None
+        priors, weights = [], []
         for f in folds:
-            p = models[(f, g["smoothing"])].predict()
-            pred = F.when(F.col("fold") == f, p) if pred is None else pred.when(F.col("fold") == f, p)
+            m = models[(f, g["smoothing"])]
+            prior = dict(zip(m.classes, m.log_prior))
+            rows = dict(zip(m.classes, m.weights(FEATURES)))
+            priors.append([prior.get(k, float("-inf")) for k in classes])
+            weights.append([rows.get(k, [0.0] * len(FEATURES)) for k in classes])
+        index = F.array_position(F.array(*[F.lit(f) for f in folds]), F.col("fold")).cast("int")
+        pred = predict_with(x, F.element_at(F.lit(priors), index), F.element_at(F.lit(weights), index), classes)
         accs.append(F.avg((pred == F.col(LABEL)).cast("double")).alias(f"c{c}"))
     rows = data.groupBy("fold").agg(*accs).collect()
     return [(c, r["fold"], r[f"c{c}"]) for r in rows for c in range(len(grid))]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlens.operators import cluster as ops
-from custlens.session import materialize, output_path
+from custlens.session import materialize, output_path, path_exists
 from custlens.sources.schemas import CHANNEL_MEASURES, CLUSTERING_FEATURES
 from custlens.sources.tables import read_table
 
@@ -330,12 +330,6 @@ def clustering_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rank_clusterings(scores, ops.cluster_sizes(written))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster of every prepared shopper under the saved bisecting k-means model (k=3, seed 123).
 
@@ -344,7 +338,7 @@ def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     name = "bisecting_kmeans_k3"
     path = output_path(spark, "models", name)
-    if not _exists(spark, path + "/metadata"):
+    if not path_exists(spark, path + "/metadata"):
         bisecting_kmeans_k3_job(spark, tables_dir).count()
     model = BisectingKMeansModel.load(path)
     data = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="error").transform(

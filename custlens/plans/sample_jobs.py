@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from custlens.functions.hashing import HASH_SPACE
 from custlens.operators import sampling
-from custlens.operators.bayes import fit_naive_bayes, model_from_sums, class_feature_sums
+from custlens.operators.bayes import class_feature_sums, feature_vector, fit_naive_bayes, model_from_sums, predict_with
 from custlens.operators.trees import FEATURES, assemble
 from custlens.plans.prepare_jobs import negative_feature
 from custlens.sources.schemas import CAMPAIGN_COLUMNS, CLASSIFICATION_FEATURES, INCOME_CLASSES_SCHEMA
@@ -214,11 +214,13 @@ def feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
     sums = {lab: (n, s) for _, lab, n, s in class_feature_sums(rows.where(F.col("part") == "train"), LABEL, features)}
     groups = [("none", [])] + [(f, [f]) for f in features] + [("accepted_cmp", CAMPAIGN_COLUMNS)]
     test = rows.where(F.col("part") == "test")
+    x = feature_vector(features)
     hits = []
     for i, (name, dropped) in enumerate(groups):
         keep = [j for j, f in enumerate(features) if f not in dropped]
         model = model_from_sums(sums, features, 1.0, keep)
-        hits.append(F.avg((model.predict() == F.col(LABEL)).cast("double")).alias(f"a{i}"))
+        pred = predict_with(x, F.lit(model.log_prior), F.lit(model.weights(features)), model.classes)
+        hits.append(F.avg((pred == F.col(LABEL)).cast("double")).alias(f"a{i}"))
     row = test.agg(*hits)
     return row.select(
         F.explode(
