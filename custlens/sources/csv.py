@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 CORRUPT = "_corrupt_record"
+# Null is written as an empty unquoted field and an empty string as "". When
+# reading, the parser hands this marker back for empty unquoted fields; any
+# other marker would make Spark turn a quoted empty string into null as well.
+_READ_NULL_MARK = "\u0000"
 
 _COMMON = {
     "header": "true",
@@ -27,7 +31,7 @@ _COMMON = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write `df` as CSV files with a header, replacing whatever `path` held."""
-    df.write.mode("overwrite").options(**_COMMON).option("quoteAll", "false").option("emptyValue", '""').csv(path)
+    df.write.mode("overwrite").options(**_COMMON).csv(path)
 
 
 def read_csv(
@@ -40,7 +44,9 @@ def read_csv(
     raw text, to `quarantine_path` when given and left out of the result.
     `multi_line` allows quoted fields holding line breaks.
     """
-    reader = spark.read.options(**_COMMON).option("multiLine", str(multi_line).lower())
+    reader = spark.read.options(**_COMMON).option("multiLine", str(multi_line).lower()).option(
+        "nullValue", _READ_NULL_MARK
+    )
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])

@@ -78,3 +78,15 @@ def assert_same(got, expected: Result, key, rel=1e-9, abs_tol=1e-9):
             if not _close(a, b, rel, abs_tol):
                 bad.append((k, c, a, b))
     assert not bad, bad[:10]
+
+
+def assert_same_bag(got, expected: Result, rel=1e-9, abs_tol=1e-9):
+    """Same columns and the same multiset of rows (for results without a key)."""
+    if not isinstance(got, Result):
+        got = collect(got)
+    assert got.columns == expected.columns, (got.columns, expected.columns)
+    g = sorted((tuple(_norm(x) for x in r) for r in got.rows), key=repr)
+    e = sorted((tuple(_norm(x) for x in r) for r in expected.rows), key=repr)
+    assert len(g) == len(e), (len(g), len(e))
+    bad = [(a, b) for a, b in zip(g, e) if not all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))]
+    assert not bad, bad[:5]
