@@ -23,7 +23,7 @@ from custlens.session import materialize, output_path
 from custlens.sources.schemas import CLASSIFICATION_FEATURES
 
 FEATURES = CLASSIFICATION_FEATURES
-TUNING_PARALLELISM = 8
+TUNING_PARALLELISM = 4
 
 
 @dataclass
@@ -51,6 +51,10 @@ def _fit_bayes(train: DataFrame, p: dict):
     return fit_naive_bayes(train, LABEL, FEATURES, p["smoothing"])
 
 
+def _predict_forest(model, df: DataFrame) -> DataFrame:
+    return trees.forest_votes(model, df, FEATURES)
+
+
 def _predict_bayes(model: NaiveBayesModel, df: DataFrame) -> DataFrame:
     return df.withColumn("prediction", model.predict().cast("int"))
 
@@ -59,7 +63,7 @@ DECISION_TREE = Family(
     "decision_tree", param_grid(max_depth=[5, 10], impurity=["gini", "entropy"]), _fit_tree, trees.tree_predict
 )
 RANDOM_FOREST = Family(
-    "random_forest", param_grid(num_trees=[10, 20], max_depth=[5, 10]), _fit_forest, trees.forest_votes
+    "random_forest", param_grid(num_trees=[10, 20], max_depth=[5, 10]), _fit_forest, _predict_forest
 )
 NAIVE_BAYES = Family("naive_bayes", param_grid(smoothing=[0.1, 0.01]), _fit_bayes, _predict_bayes)
 FAMILIES = {f.name: f for f in (DECISION_TREE, RANDOM_FOREST, NAIVE_BAYES)}
@@ -349,7 +353,7 @@ def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and depth of each of ten trees, and the forest's majority-vote training accuracy."""
     data = materialize(trees.assemble(income_classes(spark, tables_dir), FEATURES, LABEL))
     model = trees.fit_forest(data, num_trees=10, max_depth=5)
-    voted = trees.forest_votes(model, data)
+    voted = trees.forest_votes(model, data, FEATURES)
     accuracy = voted.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double")).alias("a")).first()["a"]
     rows = [(i, t.numNodes, t.depth, accuracy) for i, t in enumerate(model.trees)]
     return spark.createDataFrame(rows, "tree_id int, n_nodes int, depth int, train_accuracy double")

@@ -34,17 +34,18 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return output_path(spark, *parts, uuid.uuid4().hex)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the checkpoint folder and return a DataFrame reading it back.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write `df` as a Parquet table in the shared folder and return a DataFrame reading it.
 
     Used before a table is reused by many jobs (tuning folds, repeated
-    statistics): the lineage is cut, so a lost executor costs a re-read of the
-    checkpoint instead of a recomputation of the whole upstream plan.
+    statistics): the lineage is cut, so a lost executor costs a re-read of
+    the written files instead of a recomputation of the upstream plan, the
+    plan is computed exactly once, and later reads prune columns.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(output_path(spark, "checkpoints"))
-    return df.checkpoint(eager=True)
+    path = fresh_path(spark, "intermediate", name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _fs_path(spark: SparkSession, path: str):
