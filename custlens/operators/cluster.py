@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlens.operators.quantiles import continuous_quantiles
+from custlens.operators.small import join_small
 
-# Clusterings with more clusters than this are not packed into one array.
+# Most clusters (over all clusterings scored together) whose sums are broadcast.
 MAX_CLUSTERS = 10_000
 
 
@@ -53,10 +54,13 @@ def silhouette_scores(df: DataFrame, features, cluster: str = "cluster", by=())
         F.collect_list(F.struct(F.col("_c").alias("c"), "n", "avg_sq", "mean")).alias("_stats"),
         F.count(F.lit(1)).alias("n_clusters"),
     )
-    too_many = packed.where(F.col("n_clusters") > MAX_CLUSTERS).limit(1).count()
-    if too_many:
-        raise ValueError(f"more than {MAX_CLUSTERS} clusters in one clustering")
-    joined = rows.join(packed, keys)
+    # One row per clustering holding k clusters of d means: gathered under a
+    # bound on the total number of clusters, then broadcast to the rows.
+    packed_rows = packed.limit(MAX_CLUSTERS + 1).collect()
+    if sum(r["n_clusters"] for r in packed_rows) > MAX_CLUSTERS:
+        raise ValueError(f"more than {MAX_CLUSTERS} clusters in all clusterings together")
+    small = F.broadcast(rows.sparkSession.createDataFrame(packed_rows, packed.schema))
+    joined = rows.join(small, keys)
     dist = F.transform(
         F.col("_stats"),
         lambda s: F.struct(
@@ -156,7 +160,7 @@ def soft_component_summary(rows: DataFrame, features, by: str = "algorithm") ->
         by, "component", "sum_p", "rows", "hard_n",
         *[F.when(F.col("sum_p") != 0, F.col(f"m_{f}") / F.col("sum_p")).alias(f"mu_{f}") for f in features],
     )
-    seconds = exploded.join(means.select(by, "component", *[f"mu_{f}" for f in features]), [by, "component"]).groupBy(
+    seconds = join_small(exploded, means.select(by, "component", *[f"mu_{f}" for f in features]), [by, "component"]).groupBy(
         by, "component"
     ).agg(*[F.sum(F.col("p") * (F.col(f) - F.col(f"mu_{f}")) ** 2).alias(f"v_{f}") for f in features])
     both = means.join(seconds, [by, "component"])

@@ -14,6 +14,8 @@ work spreads over as many tasks as there are buckets.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from custlens.operators.small import join_small
+
 ROC_BUCKETS = 1024
 APPROX_ROC_BINS = 10_000
 
@@ -144,7 +146,7 @@ def _with_running_sums(points: DataFrame, keys, buckets: int) -> DataFrame:
     inside = Window.partitionBy(*keys, "_b").orderBy(F.col("score").desc()).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    return points.join(offsets, list(keys) + ["_b"]).select(
+    return join_small(points, offsets, list(keys) + ["_b"]).select(
         *keys, "score", "pos", "neg",
         (F.col("_op") + F.sum("pos").over(inside)).alias("cum_pos"),
         (F.col("_on") + F.sum("neg").over(inside)).alias("cum_neg"),
@@ -169,7 +171,7 @@ def roc_curve(
     keys = by + ["class"]
     points = _one_vs_rest(df, label, scores, by, classes)
     totals = _class_totals(points, keys).where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
-    cum = _with_running_sums(points, keys, buckets).join(totals, keys)
+    cum = join_small(_with_running_sums(points, keys, buckets), totals, keys)
     return cum.select(
         *by,
         F.col("class").cast("int").alias("class"),

@@ -19,7 +19,7 @@ from custlens.operators.bayes import NaiveBayesModel, feature_vector, fit_naive_
 from custlens.operators.tuning import best_candidate, cross_validate, param_grid, summarize
 from custlens.plans.prepare_jobs import negative_feature
 from custlens.plans.sample_jobs import FOLDS, KEY, LABEL, SEED, TRAIN_SHARE, income_classes
-from custlens.session import materialize, output_path
+from custlens.session import materialize, output_path, path_exists
 from custlens.sources.schemas import CLASSIFICATION_FEATURES
 
 FEATURES = CLASSIFICATION_FEATURES
@@ -85,7 +85,7 @@ def tuning_rows(table: DataFrame, drop_negative: str = "no") -> DataFrame:
     if drop_negative == "after":
         rows = rows.where(~negative_feature(FEATURES))
     rows = sampling.kfold_assign(sampling.train_test_split(rows, KEY, TRAIN_SHARE, SEED), KEY, FOLDS, SEED)
-    return materialize(trees.assemble(rows, FEATURES, LABEL))
+    return materialize(trees.assemble(rows, FEATURES, LABEL), "tuning_rows")
 
 
 # ------------------------------------------------------------------ tuning
@@ -357,3 +357,18 @@ def random_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     accuracy = voted.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double")).alias("a")).first()["a"]
     rows = [(i, t.numNodes, t.depth, accuracy) for i, t in enumerate(model.trees)]
     return spark.createDataFrame(rows, "tree_id int, n_nodes int, depth int, train_accuracy double")
+
+
+def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impurity-based importance of each feature in the tuned income forest, ranked.
+
+    Uses the forest saved by random_forest_income_job; when none is saved yet,
+    that job runs once to tune, fit and save it.
+    """
+    path = output_path(spark, "models", RANDOM_FOREST.name)
+    if not path_exists(spark, path + "/metadata"):
+        random_forest_income_job(spark, tables_dir).count()
+    importances = load_forest(path).featureImportances.toArray()
+    ranked = sorted(zip(FEATURES, importances), key=lambda p: (-p[1], p[0]))
+    rows = [(f, float(v), i + 1) for i, (f, v) in enumerate(ranked)]
+    return spark.createDataFrame(rows, "feature string, importance double, rank int")

@@ -345,3 +345,22 @@ def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         segment_features(spark, tables_dir)
     )
     return assign(model, CONFIGS[name], data).select(KEY, "cluster")
+
+
+def cluster_income_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each income class inside every cluster of each earlier clustering run."""
+    counts = _matched(spark, tables_dir).groupBy("algorithm", "cluster", "income").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    totals = counts.groupBy("algorithm", "cluster").agg(F.sum("n").alias("_total"))
+    return counts.join(totals, ["algorithm", "cluster"]).select(
+        "algorithm", F.col("cluster").cast("int").alias("cluster"), F.col("income").cast("int").alias("income"),
+        F.col("n").cast("bigint").alias("n"), (F.col("n") / F.col("_total")).cast("double").alias("share"),
+    )
+
+
+CLUSTER_INCOME_MIX_SQL = """
+SELECT a.algorithm, a.cluster::INT AS cluster, f.income::INT AS income, count(*)::BIGINT AS n,
+       (count(*) / sum(count(*)) OVER (PARTITION BY a.algorithm, a.cluster))::DOUBLE AS share
+FROM segment_assignments a JOIN segment_features f USING (row_id) GROUP BY a.algorithm, a.cluster, f.income
+"""

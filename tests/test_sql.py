@@ -50,6 +50,7 @@ CASES = [
     (cj.segment_profile, cj.SEGMENT_PROFILE_SQL, ["algorithm", "cluster", "income", "measure", "value"]),
     (cj.income_channel_profile, cj.INCOME_CHANNEL_PROFILE_SQL, ["income", "measure"]),
     (cj.mixture_component_summary, cj.MIXTURE_COMPONENT_SUMMARY_SQL, ["algorithm", "component", "feature"]),
+    (cj.cluster_income_mix, cj.CLUSTER_INCOME_MIX_SQL, ["algorithm", "cluster", "income"]),
 ]
 
 
