@@ -47,6 +47,10 @@ CURRENT_SHOPPERS_SQL = (
     + ") = 1"
 )
 
+# Category text folded for matching: surrounding white space (no-break space
+# included) trimmed, then lower case.
+_FOLD_SQL = "lower(trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(160)))"
+
 
 def read_current(spark: SparkSession, tables_dir: str, materialized: bool = False) -> DataFrame:
     """Current shopper records; `materialized` checkpoints them for jobs that read them often."""
@@ -230,6 +234,23 @@ def impute_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.select(*cols)
 
 
+IMPUTE_MISSING_SQL = f"""
+WITH cur AS ({CURRENT_SHOPPERS_SQL}),
+m AS (SELECT avg(CASE WHEN isnan(income) THEN NULL ELSE income END) AS mi, avg(year_birth::DOUBLE) AS my FROM cur),
+coded AS (SELECT cur.*, e.value AS e_value, e.rank AS e_rank, s.value AS s_value, s.rank AS s_rank FROM cur
+  LEFT JOIN category_orders e ON e.attribute = 'education'
+       AND lower(e.value) = {_FOLD_SQL.format(c='cur.education')}
+  LEFT JOIN category_orders s ON s.attribute = 'marital_status'
+       AND lower(s.value) = {_FOLD_SQL.format(c='cur.marital_status')}),
+me AS (SELECT e_value AS v FROM coded WHERE e_rank IS NOT NULL GROUP BY e_value, e_rank ORDER BY count(*) DESC, e_rank LIMIT 1),
+ms AS (SELECT s_value AS v FROM coded WHERE s_rank IS NOT NULL GROUP BY s_value, s_rank ORDER BY count(*) DESC, s_rank LIMIT 1)
+SELECT id, CASE WHEN income IS NULL OR isnan(income) THEN m.mi ELSE income END AS income,
+       coalesce(year_birth::DOUBLE, m.my) AS year_birth,
+       coalesce(e_value, (SELECT v FROM me)) AS education, coalesce(s_value, (SELECT v FROM ms)) AS marital_status
+FROM coded, m
+"""
+
+
 def drop_constant_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct present values of every feed column but id and loaded_at; single-valued ones are dropped."""
     shoppers = read_table(spark, tables_dir, "shoppers")
@@ -293,7 +314,6 @@ def ordinal_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current(spark, tables_dir).select("id", encode_category(F.col("education"), lookup).alias("education_code"))
 
 
-_FOLD_SQL = "lower(trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(160)))"
 
 ORDINAL_ENCODE_SQL = f"""
 WITH cur AS ({CURRENT_SHOPPERS_SQL})

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import parse_mixed_date
-from custlens.operators.prepare import PreparationStats, apply_preparation, fit_preparation
-from custlens.plans.feed_jobs import _lookups, read_current
+from custlens.operators.prepare import FILLED_INT_COLUMNS, PreparationStats, apply_preparation, fit_preparation
+from custlens.plans.feed_jobs import CURRENT_SHOPPERS_SQL, _lookups, read_current
 from custlens.session import materialize, output_path
 from custlens.sources.schemas import CLASSIFICATION_FEATURES
 
@@ -102,3 +102,60 @@ def prepare_new_records_with_fitted_stats(spark: SparkSession, tables_dir: str)
     new_records, lookups = fit_new_record_stats(spark, tables_dir, stats_path)
     prepared = prepare_with_saved_stats(new_records, stats_path, lookups)
     return prepared.select("id", "year_birth_bin", "education", "marital_status", "income")
+
+
+def _prepare_sql(fit_filter: str = "TRUE", apply_filter: str = "TRUE") -> str:
+    """Preparation as plain SQL: statistics from the `fit_filter` current records,
+    applied to the `apply_filter` ones. The reference for the jobs above."""
+    fold = "lower(trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(160)))"
+    int_means = ", ".join(f"round(avg({c}))::INT AS m_{c}" for c in FILLED_INT_COLUMNS)
+    int_fills = ", ".join(f"coalesce(r.{c}, m.m_{c})::INT AS {c}" for c in FILLED_INT_COLUMNS)
+    return f"""
+WITH cur AS ({CURRENT_SHOPPERS_SQL}),
+coded AS (SELECT cur.*, e.rank AS e_code, s.rank AS s_code FROM cur
+  LEFT JOIN category_orders e ON e.attribute = 'education' AND lower(e.value) = {fold.format(c='cur.education')}
+  LEFT JOIN category_orders s ON s.attribute = 'marital_status' AND lower(s.value) = {fold.format(c='cur.marital_status')}),
+fit AS (SELECT * FROM coded WHERE {fit_filter}),
+m AS (SELECT avg(CASE WHEN isnan(income) THEN NULL ELSE income END) AS m_income,
+             round(avg(year_birth))::INT AS m_year_birth, {int_means} FROM fit),
+me AS (SELECT e_code AS mode FROM fit WHERE e_code IS NOT NULL GROUP BY e_code ORDER BY count(*) DESC, e_code LIMIT 1),
+ms AS (SELECT s_code AS mode FROM fit WHERE s_code IS NOT NULL GROUP BY s_code ORDER BY count(*) DESC, s_code LIMIT 1),
+filled AS (SELECT r.id, r.loaded_at, r.__fit,
+    CASE WHEN r.income IS NULL OR isnan(r.income) THEN m.m_income ELSE r.income END AS income,
+    coalesce(r.year_birth, m.m_year_birth)::INT AS year_birth,
+    coalesce(r.e_code, (SELECT mode FROM me))::INT AS education,
+    coalesce(r.s_code, (SELECT mode FROM ms))::INT AS marital_status, {int_fills}
+  FROM (SELECT *, {fit_filter} AS __fit, {apply_filter} AS __apply FROM coded) r, m WHERE r.__fit OR r.__apply),
+q AS (SELECT quantile_cont(income, 0.25) AS i1, quantile_cont(income, 0.75) AS i3,
+             quantile_cont(year_birth, 0.25) AS y1, quantile_cont(year_birth, 0.75) AS y3 FROM filled WHERE __fit),
+kept AS (SELECT f.* FROM filled f, q
+  WHERE f.income >= i1 - 3 * (i3 - i1) AND f.income <= i3 + 3 * (i3 - i1)
+    AND f.year_birth >= y1 - 3 * (y3 - y1) AND f.year_birth <= y3 + 3 * (y3 - y1)),
+rng AS (SELECT min(income) AS il, max(income) AS ih, min(year_birth) AS yl, max(year_birth) AS yh FROM kept WHERE __fit)
+SELECT k.*,
+  ((k.year_birth > yl + 1 * (yh - yl) / 3)::INT + (k.year_birth > yl + 2 * (yh - yl) / 3)::INT)::INT AS year_birth_bin,
+  ((k.income > il + 1 * (ih - il) / 3)::INT + (k.income > il + 2 * (ih - il) / 3)::INT)::INT AS income_class
+FROM kept k, rng WHERE {apply_filter.replace('loaded_at', 'k.loaded_at')}
+"""
+
+
+_PREPARED_COLUMNS = ["id"] + [c if c != "income" else "income_class AS income" for c in CLASSIFICATION_FEATURES + ["income"]]
+
+PREPARE_CLASSIFICATION_TABLE_SQL = (
+    "SELECT " + ", ".join(_PREPARED_COLUMNS) + f" FROM ({_prepare_sql()})"
+)
+PREPARE_BAYES_TABLE_SQL = (
+    "SELECT " + ", ".join(_PREPARED_COLUMNS) + f" FROM ({_prepare_sql()}) WHERE "
+    + " AND ".join(f"{c} >= 0" for c in CLASSIFICATION_FEATURES)
+)
+PREPARE_CLUSTERING_TABLE_SQL = (
+    "SELECT id, year_birth_bin, education, marital_status, income_class AS income, "
+    + ", ".join(c for c in CLASSIFICATION_FEATURES if c not in ("year_birth_bin", "education", "marital_status")
+                and not c.startswith("accepted_cmp"))
+    + f" FROM ({_prepare_sql()})"
+)
+PREPARE_NEW_RECORDS_WITH_FITTED_STATS_SQL = (
+    "SELECT id, year_birth_bin, education, marital_status, income_class AS income FROM ("
+    + _prepare_sql(f"loaded_at < TIMESTAMP '{NEW_RECORDS_FROM}'", f"loaded_at >= TIMESTAMP '{NEW_RECORDS_FROM}'")
+    + ")"
+)

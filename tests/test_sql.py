@@ -5,6 +5,7 @@ import pytest
 from custlens.plans import cluster_jobs as cj
 from custlens.plans import evaluation_jobs as ej
 from custlens.plans import feed_jobs as fj
+from custlens.plans import prepare_jobs as pj
 from custlens.plans import sample_jobs as sj
 from tests.conftest import tables
 from tests.frames import assert_same, duck
@@ -24,6 +25,11 @@ CASES = [
     (fj.discretize_equal_frequency, fj.DISCRETIZE_EQUAL_FREQUENCY_SQL, "id"),
     (fj.ordinal_encode, fj.ORDINAL_ENCODE_SQL, "id"),
     (fj.make_income_label, fj.MAKE_INCOME_LABEL_SQL, "id"),
+    (fj.impute_missing, fj.IMPUTE_MISSING_SQL, "id"),
+    (pj.prepare_classification_table, pj.PREPARE_CLASSIFICATION_TABLE_SQL, "id"),
+    (pj.prepare_bayes_table, pj.PREPARE_BAYES_TABLE_SQL, "id"),
+    (pj.prepare_clustering_table, pj.PREPARE_CLUSTERING_TABLE_SQL, "id"),
+    (pj.prepare_new_records_with_fitted_stats, pj.PREPARE_NEW_RECORDS_WITH_FITTED_STATS_SQL, "id"),
     (sj.class_counts, sj.CLASS_COUNTS_SQL, "class"),
     (sj.min_class_size, sj.MIN_CLASS_SIZE_SQL, "min_size"),
     (sj.preview_rows, sj.PREVIEW_ROWS_SQL, "row_id"),
