@@ -7,6 +7,7 @@ forests (scored by majority vote of their trees) and multinomial naive Bayes
 balanced, split and folded table is checkpointed once and read by every fit.
 """
 
+import logging
 from dataclasses import dataclass
 from typing import Callable
 
@@ -19,12 +20,14 @@ from custlens.operators.bayes import NaiveBayesModel, feature_vector, fit_naive_
 from custlens.operators.tuning import best_candidate, cross_validate, param_grid, summarize
 from custlens.plans.prepare_jobs import negative_feature
 from custlens.plans.sample_jobs import FOLDS, KEY, LABEL, SEED, TRAIN_SHARE, income_classes
-from custlens.session import materialize, output_path, path_exists
+from custlens.session import job_path, materialize, path_exists
 from custlens.sources.schemas import CLASSIFICATION_FEATURES
 
 FEATURES = CLASSIFICATION_FEATURES
 TUNING_PARALLELISM = 4
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Family:
@@ -72,14 +75,20 @@ FAMILIES = {f.name: f for f in (DECISION_TREE, RANDOM_FOREST, NAIVE_BAYES)}
 # ------------------------------------------------------------------ inputs
 
 
-def tuning_rows(table: DataFrame, drop_negative: str = "no") -> DataFrame:
-    """Balanced rows with their 70/30 part, fold and feature vector, checkpointed.
+def tuning_rows(table: DataFrame, drop_negative: str = "no", set_aside_to: str | None = None) -> DataFrame:
+    """Balanced rows with their 70/30 part, fold and feature vector, written once and reread.
 
     drop_negative: "no", "before" (set aside negative-feature rows, then
-    balance) or "after" (balance, then remove them). Folds come from the key
-    alone, so any subset of rows keeps its folds.
+    balance) or "after" (balance, then remove them). With "before", the rows
+    set aside are counted and, when `set_aside_to` is given, written there
+    with their count logged. Folds come from the key alone, so any subset of
+    rows keeps its folds.
     """
     if drop_negative == "before":
+        if set_aside_to is not None:
+            aside = table.where(negative_feature(FEATURES))
+            aside.write.mode("overwrite").parquet(set_aside_to)
+            log.info("%d rows with a negative feature set aside", table.sparkSession.read.parquet(set_aside_to).count())
         table = table.where(~negative_feature(FEATURES))
     rows = sampling.balance_classes(table, LABEL, KEY)
     if drop_negative == "after":
@@ -204,7 +213,7 @@ class FamilyRun:
         return self.family.grid[self.best]
 
 
-def run_family(family: Family, data: DataFrame, fit_on: str = "train", save_as: str | None = None) -> FamilyRun:
+def run_family(family: Family, data: DataFrame, fit_on: str = "train", save_to: str | None = None) -> FamilyRun:
     """Tune on the fit rows, refit the winner on them, score the test part.
 
     fit_on="train" fits on the 70% part only; fit_on="all" tunes and fits on
@@ -215,8 +224,8 @@ def run_family(family: Family, data: DataFrame, fit_on: str = "train", save_as:
     best = best_candidate(summary)
     model = family.fit(fit_rows, family.grid[best])
     spark = data.sparkSession
-    if save_as:
-        save_model(model, output_path(spark, "models", save_as), spark)
+    if save_to:
+        save_model(model, save_to, spark)
     predictions = family.predict(model, data.where(F.col("part") == "test")).select(
         KEY, F.col(LABEL).alias("label"), F.col("prediction").cast("int").alias("prediction")
     )
@@ -240,10 +249,11 @@ def metrics_report(predictions: DataFrame) -> DataFrame:
 
 
 def _income_job(spark: SparkSession, tables_dir: str, family: Family, drop_negative: str) -> FamilyRun:
-    data = tuning_rows(income_classes(spark, tables_dir), drop_negative)
-    run = run_family(family, data, save_as=family.name)
+    aside = job_path(spark, tables_dir, "tables", f"{family.name}_set_aside")
+    data = tuning_rows(income_classes(spark, tables_dir), drop_negative, set_aside_to=aside)
+    run = run_family(family, data, save_to=job_path(spark, tables_dir, "models", family.name))
     run.predictions.withColumn("model", F.lit(family.name)).write.mode("overwrite").parquet(
-        output_path(spark, "predictions", family.name)
+        job_path(spark, tables_dir, "predictions", family.name)
     )
     return run
 
@@ -286,12 +296,15 @@ def _comparison_rows(runs: list[FamilyRun]) -> DataFrame:
 def _comparison_runs(spark: SparkSession, tables_dir: str, fit_on: str) -> list[FamilyRun]:
     data = tuning_rows(income_classes(spark, tables_dir), drop_negative="before")
     suffix = "" if fit_on == "train" else "_as_published"
-    runs = [run_family(f, data, fit_on=fit_on, save_as=f"comparison{suffix}/{f.name}") for f in FAMILIES.values()]
+    runs = [
+        run_family(f, data, fit_on=fit_on, save_to=job_path(spark, tables_dir, "models", f"comparison{suffix}", f.name))
+        for f in FAMILIES.values()
+    ]
     predictions = None
     for run in runs:
         p = run.predictions.withColumn("model", F.lit(run.family.name))
         predictions = p if predictions is None else predictions.unionByName(p)
-    predictions.write.mode("overwrite").parquet(output_path(spark, "predictions", f"comparison{suffix}"))
+    predictions.write.mode("overwrite").parquet(job_path(spark, tables_dir, "predictions", f"comparison{suffix}"))
     return runs
 
 
@@ -328,7 +341,7 @@ def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         summary = tune(family, train)
         best = best_candidate(summary)
         model = family.fit(train, family.grid[best])
-        save_model(model, output_path(spark, "models", "best", name), spark)
+        save_model(model, job_path(spark, tables_dir, "models", "best", name), spark)
         p = family.grid[best]
         rows.append((name, best, p.get("max_depth"), p.get("impurity"), p.get("num_trees"), p.get("smoothing"),
                      summary[best]["mean"]))
@@ -365,7 +378,7 @@ def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame
     Uses the forest saved by random_forest_income_job; when none is saved yet,
     that job runs once to tune, fit and save it.
     """
-    path = output_path(spark, "models", RANDOM_FOREST.name)
+    path = job_path(spark, tables_dir, "models", RANDOM_FOREST.name)
     if not path_exists(spark, path + "/metadata"):
         random_forest_income_job(spark, tables_dir).count()
     importances = load_forest(path).featureImportances.toArray()

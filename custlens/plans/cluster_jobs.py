@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlens.operators import cluster as ops
-from custlens.session import materialize, output_path, path_exists
+from custlens.session import job_path, materialize, path_exists
 from custlens.sources.schemas import CHANNEL_MEASURES, CLUSTERING_FEATURES
 from custlens.sources.tables import read_table
 
@@ -245,10 +245,10 @@ def _centroid_job(spark: SparkSession, tables_dir: str, name: str, centers_from_
     config = CONFIGS[name]
     data = assembled(spark, tables_dir)
     model = fit_clustering(data, config)
-    model.write().overwrite().save(output_path(spark, "models", name))
+    model.write().overwrite().save(job_path(spark, tables_dir, "models", name))
     rows = materialize(assign(model, config, data))
     rows.select(KEY, F.lit(name).alias("algorithm"), "cluster", "probability").write.mode("overwrite").parquet(
-        output_path(spark, "assignments", name)
+        job_path(spark, tables_dir, "assignments", name)
     )
     sil = ops.silhouette_scores(rows, FEATURES, "cluster").first()["silhouette"]
     sizes = rows.groupBy("cluster").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
@@ -288,11 +288,11 @@ def gaussian_mixture_k2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = drop_constant(raw, FEATURES)
     data = assembled(spark, tables_dir, features)
     model = fit_clustering(data, config)
-    model.write().overwrite().save(output_path(spark, "models", name))
+    model.write().overwrite().save(job_path(spark, tables_dir, "models", name))
     mapping = _order_map(model_centers(model, config))
     rows = materialize(assign(model, config, data))
     rows.select(KEY, F.lit(name).alias("algorithm"), "cluster", "probability").write.mode("overwrite").parquet(
-        output_path(spark, "assignments", name)
+        job_path(spark, tables_dir, "assignments", name)
     )
     sil = ops.silhouette_scores(rows, FEATURES, "cluster").first()["silhouette"]
     cells = []
@@ -322,7 +322,7 @@ def clustering_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = frames[0]
     for f in frames[1:]:
         rows = rows.unionByName(f)
-    path = output_path(spark, "assignments", "clustering_report")
+    path = job_path(spark, tables_dir, "assignments", "clustering_report")
     rows.select(KEY, "algorithm", "cluster", "probability").write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     matched = ops.given_assignments(segment_features(spark, tables_dir), written, KEY)
@@ -337,7 +337,7 @@ def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     k=3 job runs once to fit and save it.
     """
     name = "bisecting_kmeans_k3"
-    path = output_path(spark, "models", name)
+    path = job_path(spark, tables_dir, "models", name)
     if not path_exists(spark, path + "/metadata"):
         bisecting_kmeans_k3_job(spark, tables_dir).count()
     model = BisectingKMeansModel.load(path)

@@ -35,7 +35,7 @@ from custlens.operators.profile import (
     value_range,
 )
 from custlens.operators.quantiles import approximate_quantiles, continuous_quantiles, present
-from custlens.session import materialize, output_path
+from custlens.session import job_path, materialize
 from custlens.sources.schemas import SHOPPER_COLUMNS, SHOPPER_NUMERIC_COLUMNS
 from custlens.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def current_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
     The table is rewritten whole on every run, so a rerun after a stop leaves
     the same rows and never duplicates one.
     """
-    path = output_path(spark, "tables", "current_shoppers")
+    path = job_path(spark, tables_dir, "tables", "current_shoppers")
     read_current(spark, tables_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from custlens.functions.dates import parse_mixed_date
 from custlens.operators.prepare import FILLED_INT_COLUMNS, PreparationStats, apply_preparation, fit_preparation
 from custlens.plans.feed_jobs import CURRENT_SHOPPERS_SQL, _lookups, read_current
-from custlens.session import materialize, output_path
+from custlens.session import job_path, materialize
 from custlens.sources.schemas import CLASSIFICATION_FEATURES
 
 log = logging.getLogger(__name__)
@@ -35,16 +35,16 @@ def prepared_records(spark: SparkSession, tables_dir: str, task: str = "classifi
     return apply_preparation(records, stats, lookups, task=task)
 
 
-def _write_and_read(df: DataFrame, name: str) -> DataFrame:
+def _write_and_read(df: DataFrame, tables_dir: str, name: str) -> DataFrame:
     spark = df.sparkSession
-    path = output_path(spark, "tables", name)
+    path = job_path(spark, tables_dir, "tables", name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def prepare_classification_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prepared classification table (id, 23 features, income label 0..2), written and read back."""
-    return _write_and_read(prepared_records(spark, tables_dir), "prepared_classification")
+    return _write_and_read(prepared_records(spark, tables_dir), tables_dir, "prepared_classification")
 
 
 def negative_feature(columns) -> F.Column:
@@ -66,14 +66,14 @@ def prepare_bayes_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = prepared.where(bad).count()
     log.info("prepare_bayes_table: %d rows removed for negative features", removed)
     spark.createDataFrame([(int(removed),)], "rows_removed bigint").write.mode("overwrite").parquet(
-        output_path(spark, "tables", "prepared_bayes_removed")
+        job_path(spark, tables_dir, "tables", "prepared_bayes_removed")
     )
-    return _write_and_read(prepared.where(~bad), "prepared_bayes")
+    return _write_and_read(prepared.where(~bad), tables_dir, "prepared_bayes")
 
 
 def prepare_clustering_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prepared clustering table (id and 19 features, income class among them)."""
-    return _write_and_read(prepared_records(spark, tables_dir, task="clustering"), "prepared_clustering")
+    return _write_and_read(prepared_records(spark, tables_dir, task="clustering"), tables_dir, "prepared_clustering")
 
 
 def fit_new_record_stats(spark: SparkSession, tables_dir: str, stats_path: str) -> tuple[DataFrame, dict]:
@@ -98,7 +98,7 @@ def prepare_with_saved_stats(records: DataFrame, stats_path: str, lookups: dict)
 
 def prepare_new_records_with_fitted_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newer shoppers prepared with statistics fitted on older ones and saved as a table."""
-    stats_path = output_path(spark, "models", "new_record_stats")
+    stats_path = job_path(spark, tables_dir, "models", "new_record_stats")
     new_records, lookups = fit_new_record_stats(spark, tables_dir, stats_path)
     prepared = prepare_with_saved_stats(new_records, stats_path, lookups)
     return prepared.select("id", "year_birth_bin", "education", "marital_status", "income")

@@ -13,6 +13,7 @@ from custlens.operators import sampling
 from custlens.operators.bayes import class_feature_sums, feature_vector, fit_naive_bayes, model_from_sums, predict_with
 from custlens.operators.trees import FEATURES, assemble
 from custlens.plans.prepare_jobs import negative_feature
+from custlens.session import job_path
 from custlens.sources.schemas import CAMPAIGN_COLUMNS, CLASSIFICATION_FEATURES, INCOME_CLASSES_SCHEMA
 from custlens.sources.tables import read_table
 
@@ -130,6 +131,9 @@ def validate_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows no model can take, with the reason: 'label', 'null_feature' or 'negative_feature'.
 
     `feature` names the first failing feature in table order (null for 'label').
+    The quarantined rows are written to their own table; fitting jobs apply
+    the same rules (naive Bayes sets negative rows aside, feature assembly
+    fails on nulls), so only good rows reach a model.
     """
     table = income_classes(spark, tables_dir)
     bad_label = ~F.coalesce(F.col(LABEL).isin(0, 1, 2), F.lit(False))
@@ -140,9 +144,12 @@ def validate_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(first_negative.isNotNull(), "negative_feature")
     )
     feature = F.when(bad_label, F.lit(None)).otherwise(F.coalesce(first_null, first_negative))
-    return table.select(KEY, reason.alias("reason"), feature.cast("string").alias("feature")).where(
+    quarantined = table.select(KEY, reason.alias("reason"), feature.cast("string").alias("feature")).where(
         F.col("reason").isNotNull()
     )
+    path = job_path(spark, tables_dir, "tables", "quarantined_inputs")
+    quarantined.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 VALIDATE_MODEL_INPUTS_SQL = f"""

@@ -6,6 +6,7 @@ checkpointed intermediates under the shared folder the cluster names in
 written to a machine-local temporary folder.
 """
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), "custlens", *parts])
 
 
+def dataset_key(tables_dir: str) -> str:
+    """Short stable name of an input folder, so outputs of different inputs never mix."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
+def job_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A stable location for a named output of a job over `tables_dir`; jobs overwrite it on rerun."""
+    return output_path(spark, dataset_key(tables_dir), *parts)
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused location for one run of a job."""
     return output_path(spark, *parts, uuid.uuid4().hex)

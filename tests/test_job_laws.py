@@ -102,7 +102,7 @@ def test_clustering_laws(spark, small):
     centers = {}
     for r in k3:
         centers.setdefault(r["cluster"], {})[r["feature"]] = r["center"]
-    assigned = spark.read.parquet(cluster_jobs.output_path(spark, "assignments", "kmeans_k3")).join(rows, "row_id").collect()
+    assigned = spark.read.parquet(cluster_jobs.job_path(spark, small, "assignments", "kmeans_k3")).join(rows, "row_id").collect()
     for a in assigned:
         d = {c: sum((a[f] - centers[c][f]) ** 2 for f in CLUSTERING_FEATURES) for c in centers}
         assert d[a["cluster"]] <= min(d.values()) + 1e-6
