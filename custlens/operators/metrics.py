@@ -6,9 +6,10 @@ prediction table, then arithmetic on a handful of rows.
 
 ROC curves need running sums over scores in falling order. Instead of one
 window over every distinct score of a (model, class) pair, scores are first
-grouped into value buckets; bucket totals give each bucket's starting offset
-and the running sum inside a bucket is a window over that bucket only, so the
-work spreads over as many tasks as there are buckets.
+grouped into buckets cut at approximate quantiles of the curve's scores;
+bucket totals give each bucket's starting offset and the running sum inside
+a bucket is a window over that bucket only, so the work spreads over as many
+tasks as there are buckets.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from custlens.operators.small import join_small
 
-ROC_BUCKETS = 1024
+ROC_BUCKETS = 256
 APPROX_ROC_BINS = 10_000
 
 
@@ -133,9 +134,18 @@ def _one_vs_rest(df: DataFrame, label: str, scores: str, by, classes) -> DataFra
 
 
 def _with_running_sums(points: DataFrame, keys, buckets: int) -> DataFrame:
-    """Adds cum_pos / cum_neg: totals over scores >= this score within `keys`."""
-    bucket = F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(0)), F.lit(buckets))
-    points = points.withColumn("_b", bucket.cast("int"))
+    """Adds cum_pos / cum_neg: totals over scores >= this score within `keys`.
+
+    Bucket edges are approximate quantiles of each curve's distinct scores (a
+    fixed-size sketch per curve), so buckets hold similar numbers of scores
+    however the scores are distributed; a score's bucket is the number of
+    edges below it, which keeps buckets in score order.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = points.groupBy(*keys).agg(F.percentile_approx("score", probs, 10 * buckets).alias("_edges"))
+    points = join_small(points, edges, list(keys)).withColumn(
+        "_b", F.size(F.filter(F.col("_edges"), lambda e: e < F.col("score")))
+    ).drop("_edges")
     bucket_totals = points.groupBy(*keys, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     before = Window.partitionBy(*keys).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = bucket_totals.select(

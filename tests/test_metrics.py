@@ -127,3 +127,17 @@ def test_roc_spreads_over_buckets(spark):
     neg = [s for s, p in pairs if not p]
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
     assert got == pytest.approx(wins / (len(pos) * len(neg)))
+
+
+def test_roc_with_concentrated_scores(spark):
+    """Scores packed in a narrow range still give the exact area."""
+    import random
+
+    rng = random.Random(12)
+    pairs = [(0.5 + rng.random() * 1e-4, rng.random() < 0.3) for _ in range(1500)]
+    df = _scores(spark, pairs)
+    got = metrics.roc_auc(df, classes=(1,), buckets=8).first()["auc"]
+    pos = [s for s, p in pairs if p]
+    neg = [s for s, p in pairs if not p]
+    wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+    assert got == pytest.approx(wins / (len(pos) * len(neg)))
