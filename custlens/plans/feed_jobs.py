@@ -13,14 +13,12 @@ from custlens.functions.bins import cuts_below, equal_width_cuts
 from custlens.functions.dates import parse_mixed_date
 from custlens.operators.current import duplicate_report, latest_per_key
 from custlens.operators.prepare import (
-    PreparationStats,
     canonical_category,
     category_lookup,
     category_mode,
     encode_category,
     fill_and_encode,
     fit_preparation,
-    iqr_bounds,
     iqr_flags,
     quartiles,
 )

@@ -3,7 +3,6 @@
 import datetime
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from custlens.functions.bins import cuts_below

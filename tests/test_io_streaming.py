@@ -5,11 +5,9 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from custlens.operators.current import latest_per_key
 from custlens.sources.csv import read_csv, write_csv
-from custlens.sources.schemas import SHOPPERS_SCHEMA
 from custlens.sources.tables import read_table
 from custlens.streaming import jobs
 

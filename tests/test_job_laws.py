@@ -1,7 +1,6 @@
 """Laws of the jobs whose results have no plain-SQL form: approximations within
 their stated error, model structures, clusterings and live scoring."""
 
-import math
 import os
 
 import duckdb
