@@ -176,3 +176,44 @@ def soft_component_summary(rows: DataFrame, features, by: str = "algorithm") ->
         F.when(F.col("sum_p") != 0, F.col("u.v") / F.col("sum_p")).alias("variance"),
         F.col("hard_n").cast("bigint").alias("hard_n"),
     )
+
+
+def fit_kmeans(df: DataFrame, features, k: int = 3, seed: int = 123, max_iter: int = 20):
+    """Flat k-means on unscaled `features` (Euclidean distance)."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    data = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error").transform(df)
+    return KMeans(k=k, seed=seed, maxIter=max_iter).fit(data)
+
+
+def fit_bisecting_kmeans(df: DataFrame, features, k: int, seed: int):
+    """Divisive bisecting k-means on unscaled `features`."""
+    from pyspark.ml.clustering import BisectingKMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    data = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error").transform(df)
+    return BisectingKMeans(k=k, seed=seed).fit(data)
+
+
+def fit_gaussian_mixture(df: DataFrame, features, k: int = 2, seed: int = 20231, max_iter: int = 100, tol: float = 0.01):
+    """Full-covariance Gaussian mixture fitted by expectation-maximization."""
+    from pyspark.ml.clustering import GaussianMixture
+    from pyspark.ml.feature import VectorAssembler
+
+    data = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error").transform(df)
+    return GaussianMixture(k=k, seed=seed, maxIter=max_iter, tol=tol).fit(data)
+
+
+def gmm_parameters(model, features) -> DataFrame:
+    """Weight, mean and covariance of every mixture component as long-form rows."""
+    spark = model.gaussiansDF.sparkSession
+    rows = []
+    for c, (w, g) in enumerate(zip(model.weights, model.gaussians)):
+        cov = g.cov.toArray()
+        for i, fi in enumerate(features):
+            for j, fj in enumerate(features):
+                rows.append((c, fi, fj, float(w), float(g.mean[i]), float(cov[i][j])))
+    return spark.createDataFrame(
+        rows, "component int, feature_i string, feature_j string, weight double, mean_i double, covariance double"
+    )

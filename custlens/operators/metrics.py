@@ -265,3 +265,8 @@ def compare_models(df: DataFrame, label: str = "label", prediction: str = "predi
         by, "n", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1",
         "weighted_fpr", "macro_auc", rank.cast("int").alias("rank"),
     )
+
+
+def prediction_pairs(df: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
+    """The (prediction, label) pairs every metric reads, label cast to double."""
+    return df.select(F.col(prediction).cast("double").alias("prediction"), F.col(label).cast("double").alias("label"))

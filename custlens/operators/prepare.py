@@ -273,3 +273,65 @@ def apply_preparation(
     ).withColumn("income", cuts_below(F.col("income"), stats.cuts.get("income", [])))
     columns = CLASSIFICATION_FEATURES + ["income"] if task == "classification" else CLUSTERING_FEATURES
     return binned.select(F.col(key), *[F.col(c).cast("int").alias(c) for c in columns])
+
+
+# ------------------------------------------------------ generic table steps
+
+
+def select_features(df: DataFrame, exclude) -> list[str]:
+    """Every column except `exclude`, in table order: the feature list of a table."""
+    exclude = set(exclude)
+    return [c for c in df.columns if c not in exclude]
+
+
+def drop_irrelevant(df: DataFrame, cols) -> DataFrame:
+    """Remove named columns (keys, raw dates) from a table."""
+    return df.drop(*cols)
+
+
+def remove_with_values(df: DataFrame, col: str, values) -> DataFrame:
+    """Drop rows whose `col` holds one of `values`; rows where it is null stay."""
+    return df.where(~F.coalesce(F.col(col).isin(list(values)), F.lit(False)))
+
+
+def drop_constant(df: DataFrame, cols=None) -> DataFrame:
+    """Remove columns holding a single present value (one aggregation of min and max)."""
+    cols = list(cols or df.columns)
+    row = df.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
+                 *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
+    return df.drop(*[c for i, c in enumerate(cols) if row[f"lo{i}"] == row[f"hi{i}"]])
+
+
+def impute_means_and_modes(df: DataFrame, numeric, nominal=()) -> DataFrame:
+    """Fill numeric gaps (null, NaN) with the column mean and nominal gaps with the most
+    frequent value (the smallest on ties). Integer columns keep the mean as a double."""
+    means = df.agg(*[F.avg(present(F.col(c)).cast("double")).alias(c) for c in numeric]).first()
+    out = df
+    for c in numeric:
+        out = out.withColumn(c, F.coalesce(present(F.col(c)).cast("double"), F.lit(means[c])))
+    for c in nominal:
+        mode = category_mode(df.select(F.col(c)), c)
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(mode)))
+    return out
+
+
+def discretize(df: DataFrame, col: str, bins: int = 3, method: str = "width", output: str | None = None) -> DataFrame:
+    """Cut `col` into `bins` bins of equal width (between min and max) or equal frequency
+    (exact continuous quantiles); bin = number of cuts strictly below the value."""
+    from custlens.operators.profile import value_range
+
+    if method == "width":
+        lo, hi = value_range(df, col)
+        cuts = [] if lo is None else equal_width_cuts(float(lo), float(hi), bins)
+    elif method == "frequency":
+        probs = [i / bins for i in range(1, bins)]
+        q = continuous_quantiles(df, col, probs)
+        cuts = [q[(None, p)] for p in probs if q[(None, p)] is not None]
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    return df.withColumn(output or f"{col}_bin", cuts_below(F.col(col), cuts))
+
+
+def make_label(df: DataFrame, col: str, classes: int = 3, method: str = "frequency") -> DataFrame:
+    """Replace a numeric column by its class label 0..classes-1 so the raw value cannot leak."""
+    return discretize(df, col, classes, method, output="_label").drop(col).withColumnRenamed("_label", col)

@@ -228,3 +228,9 @@ def histogram(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
         "bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
     )
 
+
+
+def drop_low_entropy(df: DataFrame, cols, min_bits: float) -> DataFrame:
+    """Remove columns whose value entropy falls below `min_bits` bits."""
+    low = [r["column_name"] for r in low_entropy_columns(df, cols, min_bits).where("dropped").collect()]
+    return df.drop(*low)

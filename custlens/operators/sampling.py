@@ -118,3 +118,16 @@ def train_test_split(df: DataFrame, key: str = "row_id", train: float = 0.7, see
 def kfold_assign(df: DataFrame, key: str = "row_id", k: int = 5, seed: int = 1234) -> DataFrame:
     """Adds `fold` (0..k-1) for cross-validation."""
     return df.withColumn("fold", fold_of(F.col(key), k, seed))
+
+
+def filter_class(df: DataFrame, label: str, value) -> DataFrame:
+    """Rows whose label equals `value`; null labels never match."""
+    return df.where(F.col(label) == F.lit(value))
+
+
+def union_classes(*dfs: DataFrame) -> DataFrame:
+    """Concatenate per-class tables by column name, keeping duplicates."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out

@@ -180,3 +180,14 @@ def tree_nodes(model: DecisionTreeClassificationModel, features, spark: SparkSes
         "node_id int, parent_id int, depth int, is_leaf boolean, feature string, threshold double, "
         "prediction int, n_rows bigint",
     )
+
+
+def pipeline_predict(model, df: DataFrame, features, label: str | None = None) -> DataFrame:
+    """Assemble `features` and score unseen rows with a fitted tree, forest or naive Bayes model."""
+    from custlens.operators.bayes import NaiveBayesModel
+
+    if isinstance(model, NaiveBayesModel):
+        return df.withColumn("prediction", model.predict().cast("int"))
+    if isinstance(model, RandomForestClassificationModel):
+        return forest_votes(model, df, features)
+    return tree_predict(model, assemble(df, features, label))

@@ -295,16 +295,11 @@ def gaussian_mixture_k2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         job_path(spark, tables_dir, "assignments", name)
     )
     sil = ops.silhouette_scores(rows, FEATURES, "cluster").first()["silhouette"]
-    cells = []
-    for i, (w, g) in enumerate(zip(model.weights, model.gaussians)):
-        cov = g.cov.toArray()
-        for a, fa in enumerate(features):
-            for b, fb in enumerate(features):
-                cells.append((mapping[i], fa, fb, float(w), float(g.mean[a]), float(cov[a][b]), sil))
-    return spark.createDataFrame(
-        cells,
-        "component int, feature_i string, feature_j string, weight double, mean_i double, covariance double, "
-        "silhouette double",
+    params = ops.gmm_parameters(model, features)
+    renumber = _relabel(F.col("component"), mapping)
+    return params.select(
+        renumber.cast("int").alias("component"), "feature_i", "feature_j", "weight", "mean_i", "covariance",
+        F.lit(sil).cast("double").alias("silhouette"),
     )
 
 
