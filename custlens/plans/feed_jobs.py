@@ -34,7 +34,7 @@ from custlens.operators.profile import (
 )
 from custlens.operators.quantiles import approximate_quantiles, continuous_quantiles, present
 from custlens.session import job_path, materialize
-from custlens.sources.schemas import SHOPPER_COLUMNS, SHOPPER_NUMERIC_COLUMNS
+from custlens.sources.schemas import CHANNEL_MEASURES, SHOPPER_COLUMNS, SHOPPER_NUMERIC_COLUMNS, SPEND_COLUMNS
 from custlens.sources.tables import read_table
 
 # Current record per id as plain SQL: the latest export, ties broken by the
@@ -327,14 +327,7 @@ def make_income_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed, and the kept incomes are cut into three equal-width bins.
     """
     current = read_current(spark, tables_dir, materialized=True)
-    stats = fit_preparation(current, {}, round_ints=False, fill_columns=[])
-    filled = fill_and_encode(current.select("id", "income", "year_birth"), stats, {})
-    removed = F.lit(False)
-    for c, (lo, hi) in stats.bounds.items():
-        removed = removed | (F.col(c) < F.lit(lo)) | (F.col(c) > F.lit(hi))
-    return filled.where(~removed).select(
-        "id", cuts_below(F.col("income"), stats.cuts.get("income", [])).alias("income")
-    )
+    return _income_labels(spark, tables_dir, current).select("id", F.col("income_class").alias("income"))
 
 
 MAKE_INCOME_LABEL_SQL = f"""
@@ -381,3 +374,70 @@ def approx_equal_frequency_bins(spark: SparkSession, tables_dir: str, rank_error
         "id", "income", cuts_below(F.col("income"), cuts).alias("bin"),
         F.lit(cut_1).cast("double").alias("cut_1"), F.lit(cut_2).cast("double").alias("cut_2"),
     )
+
+
+def _income_labels(spark: SparkSession, tables_dir: str, current: DataFrame) -> DataFrame:
+    """id and income class of each kept current shopper (the make_income_label rules)."""
+    stats = fit_preparation(current, {}, round_ints=False, fill_columns=[])
+    filled = fill_and_encode(current.select("id", "income", "year_birth"), stats, {})
+    removed = F.lit(False)
+    for c, (lo, hi) in stats.bounds.items():
+        removed = removed | (F.col(c) < F.lit(lo)) | (F.col(c) > F.lit(hi))
+    return filled.where(~removed).select(
+        "id", cuts_below(F.col("income"), stats.cuts.get("income", [])).alias("income_class")
+    )
+
+
+def campaign_acceptance_by_income(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acceptance of each campaign (and of the last one, `response`) per income class.
+
+    Over kept current shoppers labelled as in make_income_label: rows, accepted
+    offers (flag = 1) and their share; a missing flag counts as not accepted.
+    """
+    current = read_current(spark, tables_dir, materialized=True)
+    labelled = current.join(_income_labels(spark, tables_dir, current), "id")
+    flags = sorted(c for c in current.columns if c.startswith("accepted_cmp")) + ["response"]
+    long = labelled.select(
+        "income_class",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("campaign"), F.col(c).alias("flag")) for c in flags])).alias("u"),
+    )
+    return long.groupBy(F.col("income_class").cast("int").alias("income"), F.col("u.campaign").alias("campaign")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.count(F.when(F.col("u.flag") == 1, 1)).cast("bigint").alias("accepted"),
+    ).withColumn("rate", (F.col("accepted") / F.col("n")).cast("double"))
+
+
+CAMPAIGN_ACCEPTANCE_BY_INCOME_SQL = f"""
+WITH lab AS ({MAKE_INCOME_LABEL_SQL}),
+cur AS ({CURRENT_SHOPPERS_SQL}),
+j AS (SELECT lab.income AS income_class, cur.* FROM cur JOIN lab USING (id)),
+u AS ({" UNION ALL ".join(f"SELECT income_class, '{c}' AS campaign, {c} AS flag FROM j"
+                          for c in ["accepted_cmp1", "accepted_cmp2", "accepted_cmp3", "accepted_cmp4", "accepted_cmp5", "response"])})
+SELECT income_class::INT AS income, campaign, count(*)::BIGINT AS n, count(*) FILTER (WHERE flag = 1)::BIGINT AS accepted,
+       (count(*) FILTER (WHERE flag = 1) / count(*))::DOUBLE AS rate
+FROM u GROUP BY ALL
+"""
+
+
+def enrolment_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current shoppers per enrolment year (dates normalized; unreadable dates form a null
+    year): shoppers, mean present income, mean total spend and mean purchases per channel."""
+    current = read_current(spark, tables_dir)
+    spend = sum(F.coalesce(F.col(c), F.lit(0)) for c in SPEND_COLUMNS)
+    return current.groupBy(F.year(parse_mixed_date(F.col("dt_customer"))).alias("enrolment_year")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.avg(present(F.col("income"))).alias("mean_income"),
+        F.avg(spend.cast("double")).alias("mean_spend"),
+        *[F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in CHANNEL_MEASURES],
+    )
+
+
+ENROLMENT_COHORTS_SQL = f"""
+WITH cur AS ({CURRENT_SHOPPERS_SQL}),
+d AS (SELECT cur.*, n.enrolled FROM cur LEFT JOIN ({NORMALIZE_DATES_SQL}) n USING (dt_customer))
+SELECT year(enrolled)::INT AS enrolment_year, count(*)::BIGINT AS n,
+       avg(CASE WHEN isnan(income) THEN NULL ELSE income END) AS mean_income,
+       avg(({' + '.join(f'coalesce({c}, 0)' for c in SPEND_COLUMNS)})::DOUBLE) AS mean_spend,
+       {', '.join(f'avg({c}::DOUBLE) AS mean_{c}' for c in CHANNEL_MEASURES)}
+FROM d GROUP BY ALL
+"""

@@ -26,6 +26,8 @@ CASES = [
     (fj.ordinal_encode, fj.ORDINAL_ENCODE_SQL, "id"),
     (fj.make_income_label, fj.MAKE_INCOME_LABEL_SQL, "id"),
     (fj.impute_missing, fj.IMPUTE_MISSING_SQL, "id"),
+    (fj.campaign_acceptance_by_income, fj.CAMPAIGN_ACCEPTANCE_BY_INCOME_SQL, ["income", "campaign"]),
+    (fj.enrolment_cohorts, fj.ENROLMENT_COHORTS_SQL, "enrolment_year"),
     (pj.prepare_classification_table, pj.PREPARE_CLASSIFICATION_TABLE_SQL, "id"),
     (pj.prepare_bayes_table, pj.PREPARE_BAYES_TABLE_SQL, "id"),
     (pj.prepare_clustering_table, pj.PREPARE_CLUSTERING_TABLE_SQL, "id"),
