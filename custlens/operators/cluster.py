@@ -9,6 +9,8 @@ functions, so every row is scored where it lives and no pair of rows is
 ever formed.
 """
 
+from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -180,27 +182,18 @@ def soft_component_summary(rows: DataFrame, features, by: str = "algorithm") ->
 
 def fit_kmeans(df: DataFrame, features, k: int = 3, seed: int = 123, max_iter: int = 20):
     """Flat k-means on unscaled `features` (Euclidean distance)."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
     data = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error").transform(df)
     return KMeans(k=k, seed=seed, maxIter=max_iter).fit(data)
 
 
 def fit_bisecting_kmeans(df: DataFrame, features, k: int, seed: int):
     """Divisive bisecting k-means on unscaled `features`."""
-    from pyspark.ml.clustering import BisectingKMeans
-    from pyspark.ml.feature import VectorAssembler
-
     data = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error").transform(df)
     return BisectingKMeans(k=k, seed=seed).fit(data)
 
 
 def fit_gaussian_mixture(df: DataFrame, features, k: int = 2, seed: int = 20231, max_iter: int = 100, tol: float = 0.01):
     """Full-covariance Gaussian mixture fitted by expectation-maximization."""
-    from pyspark.ml.clustering import GaussianMixture
-    from pyspark.ml.feature import VectorAssembler
-
     data = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error").transform(df)
     return GaussianMixture(k=k, seed=seed, maxIter=max_iter, tol=tol).fit(data)
 

@@ -208,7 +208,7 @@ FROM t
 """
 
 
-def _lookups(spark: SparkSession, tables_dir: str, attributes=("education", "marital_status")) -> dict:
+def category_lookups(spark: SparkSession, tables_dir: str, attributes=("education", "marital_status")) -> dict:
     categories = read_table(spark, tables_dir, "category_orders")
     return {a: category_lookup(categories, a) for a in attributes}
 
@@ -216,7 +216,7 @@ def _lookups(spark: SparkSession, tables_dir: str, attributes=("education", "mar
 def impute_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean-filled income and year of birth, mode-filled canonical education and marital status."""
     current = read_current(spark, tables_dir, materialized=True)
-    lookups = _lookups(spark, tables_dir)
+    lookups = category_lookups(spark, tables_dir)
     means = current.agg(
         F.avg(present(F.col("income"))).alias("income"), F.avg(F.col("year_birth").cast("double")).alias("year_birth")
     ).first()
@@ -308,7 +308,7 @@ FROM cur, r
 
 def ordinal_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Education rank of each current shopper from the category order table; null if unmatched."""
-    lookup = _lookups(spark, tables_dir, ("education",))["education"]
+    lookup = category_lookups(spark, tables_dir, ("education",))["education"]
     return read_current(spark, tables_dir).select("id", encode_category(F.col("education"), lookup).alias("education_code"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import parse_mixed_date
 from custlens.operators.prepare import FILLED_INT_COLUMNS, PreparationStats, apply_preparation, fit_preparation
-from custlens.plans.feed_jobs import CURRENT_SHOPPERS_SQL, _lookups, read_current
+from custlens.plans.feed_jobs import CURRENT_SHOPPERS_SQL, category_lookups, read_current
 from custlens.session import job_path, materialize
 from custlens.sources.schemas import CLASSIFICATION_FEATURES
 
@@ -29,7 +29,7 @@ NEW_RECORDS_FROM = "2024-07-01"
 def prepared_records(spark: SparkSession, tables_dir: str, task: str = "classification") -> DataFrame:
     """Current records prepared with statistics fitted on themselves (not yet written)."""
     current = read_current(spark, tables_dir, materialized=True)
-    lookups = _lookups(spark, tables_dir)
+    lookups = category_lookups(spark, tables_dir)
     stats = fit_preparation(current, lookups)
     records = current.withColumn("dt_customer", parse_mixed_date(F.col("dt_customer")))
     return apply_preparation(records, stats, lookups, task=task)
@@ -82,7 +82,7 @@ def fit_new_record_stats(spark: SparkSession, tables_dir: str, stats_path: str)
     Returns the newer current records (the apply set) and the category lookups.
     """
     current = read_current(spark, tables_dir, materialized=True)
-    lookups = _lookups(spark, tables_dir)
+    lookups = category_lookups(spark, tables_dir)
     is_old = F.col("loaded_at") < F.lit(NEW_RECORDS_FROM).cast("timestamp_ntz")
     fit_set = materialize(current.where(is_old))
     fit_preparation(fit_set, lookups).save(spark, stats_path)
