@@ -98,14 +98,16 @@ def weighted_metrics(
     """
     by = list(by)
     pc = per_class_metrics(df, label, prediction, by)
-    w = F.col("n") / F.col("n_all")
+    def weighted(metric: str) -> F.Column:
+        return F.sum(F.coalesce(F.col(metric) * F.col("n") / F.col("n_all"), F.lit(0.0)))
+
     return pc.groupBy(*by).agg(
         F.max("n_all").cast("bigint").alias("n"),
         (F.sum("tp") / F.max("n_all")).cast("double").alias("accuracy"),
-        F.sum(F.coalesce(F.col("precision") * w, F.lit(0.0))).alias("weighted_precision"),
-        F.sum(F.coalesce(F.col("recall") * w, F.lit(0.0))).alias("weighted_recall"),
-        F.sum(F.coalesce(F.col("f1") * w, F.lit(0.0))).alias("weighted_f1"),
-        F.sum(F.coalesce(F.col("fpr") * w, F.lit(0.0))).alias("weighted_fpr"),
+        weighted("precision").alias("weighted_precision"),
+        weighted("recall").alias("weighted_recall"),
+        weighted("f1").alias("weighted_f1"),
+        weighted("fpr").alias("weighted_fpr"),
     )
 
 

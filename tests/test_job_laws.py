@@ -6,6 +6,7 @@ import os
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from custlens.plans import classifier_jobs, cluster_jobs, feed_jobs, scoring_jobs
@@ -131,3 +132,27 @@ def test_scoring_laws(spark, small):
     joined = live.join(current, "id").collect()
     assert len(joined) == live.count()
     assert all(r["loaded_at"] == r["latest"] for r in joined)
+
+
+def test_tree_beats_majority_on_held_out_rows(spark, medium):
+    report = classifier_jobs.decision_tree_income_job(spark, medium).collect()
+    weighted = [r for r in report if r["class"] is None][0]
+    majority = max(r["n"] for r in report if r["class"] is not None) / weighted["n"]
+    assert weighted["accuracy"] > majority + 0.2
+
+
+def test_clusterers_recover_separated_blobs(spark):
+    import random
+
+    from custlens.operators import cluster as ops
+
+    rng = random.Random(21)
+    centres = [(0.0, 0.0), (50.0, 0.0), (0.0, 50.0)]
+    rows = [(i, rng.gauss(cx, 1.0), rng.gauss(cy, 1.0), k) for i, (k, (cx, cy)) in enumerate(
+        (k, centres[k]) for k in [rng.randrange(3) for _ in range(300)])]
+    df = spark.createDataFrame(rows, "id int, x double, y double, truth int")
+    for model in (ops.fit_kmeans(df, ["x", "y"], 3, 7), ops.fit_bisecting_kmeans(df, ["x", "y"], 3, 7),
+                  ops.fit_gaussian_mixture(df, ["x", "y"], 3, 7)):
+        vec = model.transform(VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(df))
+        pairs = {(r["truth"], r["prediction"]) for r in vec.select("truth", "prediction").distinct().collect()}
+        assert len(pairs) == 3 and len({p for _, p in pairs}) == 3
