@@ -51,7 +51,12 @@ _FOLD_SQL = "lower(trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || c
 
 
 def read_current(spark: SparkSession, tables_dir: str, materialized: bool = False) -> DataFrame:
-    """Current shopper records; `materialized` checkpoints them for jobs that read them often."""
+    """Current shopper records.
+
+    Reducing the feed to current records is a shuffle of the whole feed; jobs
+    that read the result more than once pass `materialized` to write it once
+    to the shared folder and reread it.
+    """
     current = latest_per_key(read_table(spark, tables_dir, "shoppers"))
     return materialize(current) if materialized else current
 
@@ -119,7 +124,7 @@ FROM shoppers"""
 
 def income_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten equal-width bins of current present incomes, empty bins included."""
-    return histogram(read_current(spark, tables_dir), "income", bins=10)
+    return histogram(read_current(spark, tables_dir, materialized=True), "income", bins=10)
 
 
 INCOME_HISTOGRAM_SQL = f"""
@@ -138,7 +143,7 @@ FROM range(0, 10) s(i), r
 
 def shopper_column_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entropy in bits of each numeric column over current records (null and NaN are values)."""
-    return column_entropy(read_current(spark, tables_dir), SHOPPER_NUMERIC_COLUMNS)
+    return column_entropy(read_current(spark, tables_dir, materialized=True), SHOPPER_NUMERIC_COLUMNS)
 
 
 COLUMN_ENTROPY_SQL = f"WITH cur AS ({CURRENT_SHOPPERS_SQL}) " + " UNION ALL ".join(
@@ -265,7 +270,7 @@ DROP_CONSTANT_COLUMNS_SQL = " UNION ALL ".join(
 
 def drop_low_entropy_columns(spark: SparkSession, tables_dir: str, min_bits: float = 0.1) -> DataFrame:
     """Entropy per numeric column over current records; below `min_bits` bits it is dropped."""
-    return low_entropy_columns(read_current(spark, tables_dir), SHOPPER_NUMERIC_COLUMNS, min_bits)
+    return low_entropy_columns(read_current(spark, tables_dir, materialized=True), SHOPPER_NUMERIC_COLUMNS, min_bits)
 
 
 DROP_LOW_ENTROPY_COLUMNS_SQL = f"SELECT column_name, entropy, entropy < 0.1 AS dropped FROM ({COLUMN_ENTROPY_SQL})"
@@ -367,7 +372,7 @@ def approx_shopper_distinct_counts(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_equal_frequency_bins(spark: SparkSession, tables_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Three income bins of about equal size, cut at approximate 1/3 and 2/3 quantiles."""
-    current = read_current(spark, tables_dir)
+    current = read_current(spark, tables_dir, materialized=True)
     cut_1, cut_2 = approximate_quantiles(current, "income", [1 / 3, 2 / 3], rank_error)
     cuts = [] if cut_1 is None else [cut_1, cut_2]
     return current.select(
