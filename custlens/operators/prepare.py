@@ -44,6 +44,44 @@ def category_lookup(categories: DataFrame, attribute: str) -> dict:
     return {r["value"].strip().lower(): (int(r["rank"]), r["value"]) for r in rows}
 
 
+def category_lookups_for(categories: DataFrame, attributes) -> dict:
+    """{attribute: {folded value: (rank, canonical value)}} from one read of a category table."""
+    attributes = list(attributes)
+    rows = (
+        categories.where(F.col("attribute").isin(attributes))
+        .select("attribute", "value", "rank")
+        .limit(MAX_CATEGORY_VALUES * len(attributes) + 1)
+        .collect()
+    )
+    if len(rows) > MAX_CATEGORY_VALUES * len(attributes):
+        raise ValueError(f"category table exceeds {MAX_CATEGORY_VALUES} values per attribute")
+    out: dict = {a: {} for a in attributes}
+    for r in rows:
+        out[r["attribute"]][r["value"].strip().lower()] = (int(r["rank"]), r["value"])
+    return out
+
+
+def category_modes(df: DataFrame, lookups: dict) -> dict:
+    """{attribute: most frequent matched rank (smaller rank on ties)} in one grouped count."""
+    if not lookups:
+        return {}
+    coded = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(a).alias("attribute"), encode_category(F.col(a), lk).alias("code"))
+                      for a, lk in lookups.items()])
+        ).alias("u")
+    ).select("u.attribute", "u.code")
+    counts = coded.where(F.col("code").isNotNull()).groupBy("attribute", "code").count().collect()
+    modes: dict = {a: None for a in lookups}
+    best: dict = {}
+    for r in counts:
+        key = (-r["count"], r["code"])
+        if r["attribute"] not in best or key < best[r["attribute"]]:
+            best[r["attribute"]] = key
+            modes[r["attribute"]] = r["code"]
+    return modes
+
+
 def _lookup(col: Column, mapping: dict) -> Column:
     if not mapping:
         return F.lit(None)
@@ -233,9 +271,7 @@ def fit_preparation(
     mean_cols = ["income", "year_birth"] + [c for c in fill_columns if c in current.columns]
     row = current.agg(*[F.avg(present(F.col(c)).cast("double")).alias(c) for c in mean_cols]).first()
     stats.means = {c: row[c] for c in mean_cols}
-    for attribute, lookup in lookups.items():
-        coded = current.select(encode_category(F.col(attribute), lookup).alias("_code"))
-        stats.modes[attribute] = category_mode(coded, "_code")
+    stats.modes = category_modes(current, lookups)
     filled = fill_and_encode(current.select("income", "year_birth"), stats, {})
     quarts = quartiles(filled, ["income", "year_birth"])
     stats.bounds = {

@@ -14,8 +14,8 @@ from custlens.functions.dates import parse_mixed_date
 from custlens.operators.current import duplicate_report, latest_per_key
 from custlens.operators.prepare import (
     canonical_category,
-    category_lookup,
-    category_mode,
+    category_lookups_for,
+    category_modes,
     encode_category,
     fill_and_encode,
     fit_preparation,
@@ -214,8 +214,7 @@ FROM t
 
 
 def category_lookups(spark: SparkSession, tables_dir: str, attributes=("education", "marital_status")) -> dict:
-    categories = read_table(spark, tables_dir, "category_orders")
-    return {a: category_lookup(categories, a) for a in attributes}
+    return category_lookups_for(read_table(spark, tables_dir, "category_orders"), attributes)
 
 
 def impute_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,8 +229,9 @@ def impute_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(present(F.col("income")), F.lit(means["income"])).alias("income"),
         F.coalesce(F.col("year_birth").cast("double"), F.lit(means["year_birth"])).alias("year_birth"),
     ]
+    modes = category_modes(current, lookups)
     for attribute, lookup in lookups.items():
-        mode_rank = category_mode(current.select(encode_category(F.col(attribute), lookup).alias("_c")), "_c")
+        mode_rank = modes[attribute]
         mode_value = next((v for r, v in lookup.values() if r == mode_rank), None)
         cols.append(F.coalesce(canonical_category(F.col(attribute), lookup), F.lit(mode_value)).alias(attribute))
     return current.select(*cols)
