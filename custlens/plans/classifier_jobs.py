@@ -217,7 +217,7 @@ def run_family(family: Family, data: DataFrame, fit_on: str = "train", save_to:
     """Tune on the fit rows, refit the winner on them, score the test part.
 
     fit_on="train" fits on the 70% part only; fit_on="all" tunes and fits on
-    every balanced row, test part included (the leaky published procedure).
+    every balanced row, test part included (a leaky procedure, kept to measure the leak).
     """
     fit_rows = data if fit_on == "all" else data.where(F.col("part") == "train")
     summary = tune(family, fit_rows)
@@ -295,7 +295,7 @@ def _comparison_rows(runs: list[FamilyRun]) -> DataFrame:
 
 def _comparison_runs(spark: SparkSession, tables_dir: str, fit_on: str) -> list[FamilyRun]:
     data = tuning_rows(income_classes(spark, tables_dir), drop_negative="before")
-    suffix = "" if fit_on == "train" else "_as_published"
+    suffix = "" if fit_on == "train" else "_fit_on_all"
     runs = [
         run_family(f, data, fit_on=fit_on, save_to=job_path(spark, tables_dir, "models", f"comparison{suffix}", f.name))
         for f in FAMILIES.values()
@@ -313,9 +313,10 @@ def classifier_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return _comparison_rows(_comparison_runs(spark, tables_dir, "train"))
 
 
-def classifier_jobs_as_published(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three jobs tuned and fitted on every balanced row (test part included), as published,
-    with the accuracy gained from that leak over the honest comparison."""
+def leaky_classifier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three jobs tuned and fitted on every balanced row, test part included, so the
+    scored rows were seen in training; leak_gain is the accuracy gained over the honest
+    comparison."""
     honest = _comparison_rows(_comparison_runs(spark, tables_dir, "train")).select(
         "family", F.col("accuracy").alias("_honest")
     )

@@ -24,7 +24,7 @@ from custlens.sources.tables import read_table
 
 FEATURES = CLUSTERING_FEATURES
 KEY = "row_id"
-# Seed of the Gaussian mixture, which the published job left unset.
+# Fixed seed of the Gaussian mixture, so reruns give the same components.
 MIXTURE_SEED = 20231
 # The four clustering configurations compared in the report.
 CONFIGS = {

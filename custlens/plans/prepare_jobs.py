@@ -106,7 +106,7 @@ def prepare_new_records_with_fitted_stats(spark: SparkSession, tables_dir: str)
 
 def _prepare_sql(fit_filter: str = "TRUE", apply_filter: str = "TRUE") -> str:
     """Preparation as plain SQL: statistics from the `fit_filter` current records,
-    applied to the `apply_filter` ones. The reference for the jobs above."""
+    applied to the `apply_filter` ones; the tests compare the jobs above with it."""
     fold = "lower(trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(160)))"
     int_means = ", ".join(f"round(avg({c}))::INT AS m_{c}" for c in FILLED_INT_COLUMNS)
     int_fills = ", ".join(f"coalesce(r.{c}, m.m_{c})::INT AS {c}" for c in FILLED_INT_COLUMNS)

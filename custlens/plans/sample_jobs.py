@@ -22,7 +22,7 @@ KEY = "row_id"
 SEED = 1234
 TRAIN_SHARE = 0.7
 FOLDS = 5
-# Per-class row limit of the published jobs (650 rows per income class).
+# Per-class row limit for the limit_per_class job (650 rows per income class).
 CLASS_LIMIT = 650
 PREVIEW_ROWS = 20
 
