@@ -246,7 +246,7 @@ def _centroid_job(spark: SparkSession, tables_dir: str, name: str, centers_from_
     data = assembled(spark, tables_dir)
     model = fit_clustering(data, config)
     model.write().overwrite().save(job_path(spark, tables_dir, "models", name))
-    rows = materialize(assign(model, config, data))
+    rows = assign(model, config, data)
     rows.select(KEY, F.lit(name).alias("algorithm"), "cluster", "probability").write.mode("overwrite").parquet(
         job_path(spark, tables_dir, "assignments", name)
     )
@@ -290,7 +290,7 @@ def gaussian_mixture_k2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_clustering(data, config)
     model.write().overwrite().save(job_path(spark, tables_dir, "models", name))
     mapping = _order_map(model_centers(model, config))
-    rows = materialize(assign(model, config, data))
+    rows = assign(model, config, data)
     rows.select(KEY, F.lit(name).alias("algorithm"), "cluster", "probability").write.mode("overwrite").parquet(
         job_path(spark, tables_dir, "assignments", name)
     )
