@@ -144,3 +144,42 @@ def fold_models(df: DataFrame, label: str, features, fold: str, smoothing_values
         for a in smoothing_values:
             models[(f, a)] = model_from_sums(rest, features, a)
     return models
+
+
+def ablation_predictions(sums: dict, features, groups, smoothing: float = 1.0) -> tuple[list, list]:
+    """Prediction columns of naive Bayes refitted without each feature group, from one set of sums.
+
+    For class c with log smoothed sums L_cj = ln(S_cj + a), the model without
+    group G scores a row as
+        prior_c + sum_j x_j L_cj - sum_{j in G} x_j L_cj - (X - X_G) ln(T_c^G + D_G a)
+    where X is the row's feature total, X_G its total over G, T_c^G the class's
+    sum over the kept features and D_G their number. So every variant reuses
+    the full model's per-row terms (two helper columns per class) and adds only
+    the dropped features' terms: plain arithmetic that stays in generated code.
+    Returns (helper columns to select first, one prediction column per group).
+    """
+    features = list(features)
+    classes = sorted(c for c, (n, _) in sums.items() if n > 0)
+    a, k = smoothing, len(classes)
+    total = sum(sums[c][0] for c in classes)
+    prior = {c: math.log((sums[c][0] + a) / (total + k * a)) for c in classes}
+    logs = {c: [math.log(s + a) for s in sums[c][1]] for c in classes}
+    x = {f: F.col(f).cast("double") for f in features}
+    zero = F.lit(0.0)
+    helpers = [sum((x[f] * F.lit(logs[c][j]) for j, f in enumerate(features)), zero).alias(f"_base{i}")
+               for i, c in enumerate(classes)]
+    helpers.append(sum(x.values(), zero).alias("_total"))
+    labels = F.array(*[F.lit(c) for c in classes])
+    predictions = []
+    for dropped in groups:
+        idx = [features.index(f) for f in dropped]
+        dropped_total = sum((x[features[j]] for j in idx), zero)
+        scored = []
+        for i, c in enumerate(classes):
+            kept_sum = sum(s for j, s in enumerate(sums[c][1]) if j not in idx)
+            norm = math.log(kept_sum + (len(features) - len(idx)) * a)
+            dropped_terms = sum((x[features[j]] * F.lit(logs[c][j]) for j in idx), zero)
+            score = F.lit(prior[c]) + F.col(f"_base{i}") - dropped_terms - (F.col("_total") - dropped_total) * F.lit(norm)
+            scored.append(F.struct(score.alias("s"), F.lit(-i).alias("i")))
+        predictions.append(F.element_at(labels, 1 - F.greatest(*scored)["i"]))
+    return helpers, predictions

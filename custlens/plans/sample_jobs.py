@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from custlens.functions.hashing import HASH_SPACE
 from custlens.operators import sampling
-from custlens.operators.bayes import class_feature_sums, feature_vector, fit_naive_bayes, model_from_sums, predict_with
+from custlens.operators.bayes import ablation_predictions, class_feature_sums, fit_naive_bayes
 from custlens.operators.trees import FEATURES, assemble
 from custlens.plans.prepare_jobs import negative_feature
 from custlens.session import job_path
@@ -214,20 +214,15 @@ def feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Groups: every single feature and the five campaign flags together, plus
     'none'. All 25 models come from one aggregation of training sums, and
-    all of them score the test rows in one pass.
+    all of them score the test rows in one pass (see bayes.ablation_predictions).
     """
     rows = sampling.train_test_split(bayes_rows(spark, tables_dir), KEY, TRAIN_SHARE, SEED)
     features = CLASSIFICATION_FEATURES
     sums = {lab: (n, s) for _, lab, n, s in class_feature_sums(rows.where(F.col("part") == "train"), LABEL, features)}
     groups = [("none", [])] + [(f, [f]) for f in features] + [("accepted_cmp", CAMPAIGN_COLUMNS)]
-    test = rows.where(F.col("part") == "test")
-    x = feature_vector(features)
-    hits = []
-    for i, (name, dropped) in enumerate(groups):
-        keep = [j for j, f in enumerate(features) if f not in dropped]
-        model = model_from_sums(sums, features, 1.0, keep)
-        pred = predict_with(x, F.lit(model.log_prior), F.lit(model.weights(features)), model.classes)
-        hits.append(F.avg((pred == F.col(LABEL)).cast("double")).alias(f"a{i}"))
+    helpers, predictions = ablation_predictions(sums, features, [dropped for _, dropped in groups], 1.0)
+    test = rows.where(F.col("part") == "test").select(LABEL, *features, *helpers)
+    hits = [F.avg((pred == F.col(LABEL)).cast("double")).alias(f"a{i}") for i, pred in enumerate(predictions)]
     row = test.agg(*hits)
     return row.select(
         F.explode(

@@ -91,3 +91,22 @@ def test_forest_is_reproducible(spark):
     first = trees.fit_forest(data, num_trees=5, max_depth=3).toDebugString
     second = trees.fit_forest(data, num_trees=5, max_depth=3).toDebugString
     assert first.split("\n", 1)[1] == second.split("\n", 1)[1]
+
+
+def test_ablation_predictions_equal_refitted_models(spark):
+    from custlens.operators.bayes import ablation_predictions, class_feature_sums, model_from_sums
+
+    rng = random.Random(9)
+    rows = [(rng.choice([0, 1, 2]), rng.randint(0, 9), rng.randint(0, 3), rng.randint(0, 30), rng.randint(0, 1))
+            for _ in range(400)]
+    df = spark.createDataFrame(rows, "label int, a int, b int, c int, d int")
+    features = ["a", "b", "c", "d"]
+    sums = {lab: (n, s) for _, lab, n, s in class_feature_sums(df, "label", features)}
+    groups = [[], ["a"], ["c"], ["b", "d"]]
+    helpers, preds = ablation_predictions(sums, features, groups, 1.0)
+    got = df.select(*features, *helpers).select(*[p.alias(f"p{i}") for i, p in enumerate(preds)]).collect()
+    for i, dropped in enumerate(groups):
+        keep = [j for j, f in enumerate(features) if f not in dropped]
+        model = model_from_sums(sums, features, 1.0, keep)
+        expected = df.select(model.predict().alias("p")).collect()
+        assert [r[f"p{i}"] for r in got] == [r["p"] for r in expected]
