@@ -359,3 +359,45 @@ SELECT a.algorithm, a.cluster::INT AS cluster, f.income::INT AS income, count(*)
        (count(*) / sum(count(*)) OVER (PARTITION BY a.algorithm, a.cluster))::DOUBLE AS share
 FROM segment_assignments a JOIN segment_features f USING (row_id) GROUP BY a.algorithm, a.cluster, f.income
 """
+
+
+def clustering_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjusted Rand index between every two earlier clustering runs over their common rows.
+
+    Built from contingency counts: each row's clusters under two runs are
+    paired by an equi-join on row_id, counted per cluster pair, and the index
+    follows from sums of n*(n-1)/2 over those counts; no pair of rows is formed.
+    """
+    a = _assignments(spark, tables_dir).select("row_id", F.col("algorithm").alias("algorithm_a"), F.col("cluster").alias("ca"))
+    b = _assignments(spark, tables_dir).select("row_id", F.col("algorithm").alias("algorithm_b"), F.col("cluster").alias("cb"))
+    pairs = a.join(b, "row_id").where(F.col("algorithm_a") < F.col("algorithm_b"))
+    cells = pairs.groupBy("algorithm_a", "algorithm_b", "ca", "cb").agg(F.count(F.lit(1)).alias("n"))
+
+    def comb2(col):
+        return col * (col - 1) / 2.0
+
+    keys = ["algorithm_a", "algorithm_b"]
+    index = cells.groupBy(*keys).agg(F.sum(comb2(F.col("n"))).alias("idx"), F.sum("n").alias("n"))
+    rows_a = cells.groupBy(*keys, "ca").agg(F.sum("n").alias("m")).groupBy(*keys).agg(F.sum(comb2(F.col("m"))).alias("sa"))
+    rows_b = cells.groupBy(*keys, "cb").agg(F.sum("n").alias("m")).groupBy(*keys).agg(F.sum(comb2(F.col("m"))).alias("sb"))
+    t = index.join(rows_a, keys).join(rows_b, keys)
+    expected = F.col("sa") * F.col("sb") / comb2(F.col("n"))
+    top = (F.col("sa") + F.col("sb")) / 2.0
+    ari = F.when((top - expected) != 0, (F.col("idx") - expected) / (top - expected))
+    return t.select(*keys, F.col("n").cast("bigint").alias("n"), ari.cast("double").alias("adjusted_rand"))
+
+
+CLUSTERING_AGREEMENT_SQL = """
+WITH p AS (SELECT a.algorithm AS algorithm_a, b.algorithm AS algorithm_b, a.cluster AS ca, b.cluster AS cb
+           FROM segment_assignments a JOIN segment_assignments b USING (row_id) WHERE a.algorithm < b.algorithm),
+c AS (SELECT algorithm_a, algorithm_b, ca, cb, count(*) AS n FROM p GROUP BY ALL),
+i AS (SELECT algorithm_a, algorithm_b, sum(n * (n - 1) / 2.0) AS idx, sum(n) AS n FROM c GROUP BY ALL),
+ra AS (SELECT algorithm_a, algorithm_b, sum(m * (m - 1) / 2.0) AS sa
+       FROM (SELECT algorithm_a, algorithm_b, ca, sum(n) AS m FROM c GROUP BY ALL) GROUP BY ALL),
+rb AS (SELECT algorithm_a, algorithm_b, sum(m * (m - 1) / 2.0) AS sb
+       FROM (SELECT algorithm_a, algorithm_b, cb, sum(n) AS m FROM c GROUP BY ALL) GROUP BY ALL),
+t AS (SELECT *, sa * sb / (n * (n - 1) / 2.0) AS e, (sa + sb) / 2.0 AS top FROM i JOIN ra USING (algorithm_a, algorithm_b)
+      JOIN rb USING (algorithm_a, algorithm_b))
+SELECT algorithm_a, algorithm_b, n::BIGINT AS n,
+       (CASE WHEN top - e <> 0 THEN (idx - e) / (top - e) END)::DOUBLE AS adjusted_rand FROM t
+"""

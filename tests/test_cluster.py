@@ -72,3 +72,38 @@ def test_soft_component_summary(spark):
     assert got[0]["weight"] == pytest.approx(0.5) and got[0]["mean_value"] == pytest.approx(1.5)
     assert got[0]["variance"] == pytest.approx((0.75 * 0.25 + 0.25 * 2.25) / 1.0)
     assert got[1]["hard_n"] == 1
+
+
+def test_clustering_agreement_against_pair_counting(spark, tmp_path):
+    import itertools
+    import os
+
+    from custlens.plans.cluster_jobs import clustering_agreement
+
+    rng = random.Random(5)
+    # made-up assignments of 60 rows under three runs
+    rows = []
+    for rid in range(60):
+        base = rid % 3
+        rows += [(rid, "a", base, None), (rid, "b", base if rng.random() < 0.8 else rng.randint(0, 2), None),
+                 (rid, "c", rng.randint(0, 1), None)]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, "row_id bigint, algorithm string, cluster int, probability array<double>") \
+        .write.parquet(os.path.join(folder, "segment_assignments.parquet"))
+    got = {(r["algorithm_a"], r["algorithm_b"]): r["adjusted_rand"] for r in clustering_agreement(spark, folder).collect()}
+    by_alg = {}
+    for rid, alg, c, _ in rows:
+        by_alg.setdefault(alg, {})[rid] = c
+
+    def ari(u, v):
+        ids = sorted(u)
+        agree = sum(1 for i, j in itertools.combinations(ids, 2) if (u[i] == u[j]) and (v[i] == v[j]))
+        same_u = sum(1 for i, j in itertools.combinations(ids, 2) if u[i] == u[j])
+        same_v = sum(1 for i, j in itertools.combinations(ids, 2) if v[i] == v[j])
+        total = len(ids) * (len(ids) - 1) / 2
+        expected = same_u * same_v / total
+        return (agree - expected) / ((same_u + same_v) / 2 - expected)
+
+    for (x, y), value in got.items():
+        assert value == pytest.approx(ari(by_alg[x], by_alg[y]), rel=1e-12)
+    assert got[("a", "b")] > got[("a", "c")]

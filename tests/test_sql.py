@@ -59,6 +59,7 @@ CASES = [
     (cj.income_channel_profile, cj.INCOME_CHANNEL_PROFILE_SQL, ["income", "measure"]),
     (cj.mixture_component_summary, cj.MIXTURE_COMPONENT_SUMMARY_SQL, ["algorithm", "component", "feature"]),
     (cj.cluster_income_mix, cj.CLUSTER_INCOME_MIX_SQL, ["algorithm", "cluster", "income"]),
+    (cj.clustering_agreement, cj.CLUSTERING_AGREEMENT_SQL, ["algorithm_a", "algorithm_b"]),
 ]
 
 
