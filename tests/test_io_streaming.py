@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from custlens.operators.current import latest_per_key
 from custlens.sources.csv import read_csv, write_csv
@@ -71,3 +72,18 @@ def test_stream_counts_match_batch(spark, small):
     loads = jobs.stream_daily_loads(spark, small).collect()
     assert sum(r["n_rows"] for r in loads) == read_table(spark, small, "shoppers").count()
     assert all(r["n_ids"] <= r["n_rows"] for r in loads)
+
+
+def test_stream_counts_and_loads_in_several_batches(spark, split_feed, small):
+    folder, shoppers = split_feed
+    _move_files(os.path.join(folder, "staging"), os.path.join(folder, "shoppers.parquet"), 4)
+    loads = {r["day"]: (r["n_rows"], r["n_ids"]) for r in jobs.stream_daily_loads(spark, folder, max_files_per_trigger=1).collect()}
+    expected = {
+        r["day"]: (r["n_rows"], r["n_ids"])
+        for r in shoppers.groupBy(F.to_date("loaded_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("id").alias("n_ids")).collect()
+    }
+    assert loads == expected
+    missing = {r["column_name"]: r["n_missing"] for r in jobs.stream_missing_report(spark, folder, max_files_per_trigger=1).collect()}
+    assert missing["income"] == shoppers.where(F.col("income").isNull() | F.isnan("income")).count()
+    assert missing["id"] == 0
