@@ -27,32 +27,37 @@ _IS_WORD = np.zeros(256, dtype=bool)
 for _low, _high in ((ord("0"), ord("9")), (ord("A"), ord("Z")), (ord("a"), ord("z")), (128, 255)):
     _IS_WORD[_low : _high + 1] = True
 
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+_LOW_BITS = 16
 
 
-def _power_table(direction: str, size: int) -> np.ndarray:
-    """Powers of the hash base (or of its inverse) modulo 2**64, kept between calls up to one slice."""
-    table = _powers[direction]
-    if len(table) < size:
-        factor = np.uint64(_BASE if direction == "up" else _INVERSE)
-        steps = np.full(max(size, SLICE_BYTES + 1), factor, np.uint64)
-        steps[0] = 1
-        table = np.cumprod(steps, dtype=np.uint64)
-        if size <= SLICE_BYTES + 1:
-            _powers[direction] = table
-    return table[:size]
+def _power_steps(factor: int, count: int) -> np.ndarray:
+    steps = np.full(count, factor % (1 << 64), np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+# Powers of the hash base and of its inverse modulo 2**64: exponents below 2**16, and multiples of 2**16.
+_LOW = {base: _power_steps(base, 1 << _LOW_BITS) for base in (_BASE, _INVERSE)}
+_HIGH = {base: _power_steps(pow(base, 1 << _LOW_BITS, 1 << 64), 1 << _LOW_BITS) for base in (_BASE, _INVERSE)}
+
+
+def _powers_upto(count: int) -> np.ndarray:
+    """Powers 0 to count - 1 of the hash base."""
+    blocks = _HIGH[_BASE][: (count >> _LOW_BITS) + 1, None]
+    return (blocks * _LOW[_BASE][: min(count, 1 << _LOW_BITS)]).ravel()[:count]
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Polynomial hashes of all prefixes; `span_hashes` derives that of any substring."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table("up", len(data)), out=sums[1:])
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers_upto(len(data)), out=sums[1:])
     return sums
 
 
 def span_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Position-independent 64-bit hashes of the substrings [start, end)."""
-    return (prefixes[ends] - prefixes[starts]) * _power_table("down", len(prefixes))[starts]
+    shift = _LOW[_INVERSE][starts & ((1 << _LOW_BITS) - 1)] * _HIGH[_INVERSE][starts >> _LOW_BITS]
+    return (prefixes[ends] - prefixes[starts]) * shift
 
 
 def mix(values: np.ndarray) -> np.ndarray:

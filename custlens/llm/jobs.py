@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.llm import chat, language, packing, quality, sharding, toxicity, urls
+from custlens.llm import chat, decontaminate, language, ngram_join, packing, quality, sharding, suffix_dedup, toxicity, urls
 
 SHARDS = [f"shard-{number:03d}" for number in range(256)]
 URL_RULES = [
@@ -94,3 +94,18 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by quality rules with limits per language and source."""
     return quality.filter_quality(read(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, verbatim or edited, with the passage's place."""
+    return decontaminate.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near-duplicate documents and number of links of every document."""
+    return ngram_join.near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats earlier documents, and a digest of what is left."""
+    return suffix_dedup.repeat_report(read(spark, tables_dir, "documents"))

@@ -243,6 +243,12 @@ def word_chances(model: dict, part: TextSlice, words: Words) -> np.ndarray:
     return marginals(scores, chain_starts(part, words), model["links"])[0]
 
 
+def text_scores(model: dict, words: Words, chances: np.ndarray) -> np.ndarray:
+    """Score of each text from the chances of its words."""
+    logit = document_signs(chances, words.offsets) @ model["document"][:2] + model["document"][2]
+    return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+
+
 def _toxic_spans(part: TextSlice, words: Words, chances: np.ndarray) -> list[list[dict]]:
     """Character offsets and probability of the toxic words of each text."""
     spans: list[list[dict]] = [[] for _ in range(part.rows.num_rows)]
@@ -281,12 +287,10 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
             for part in text_slices(batch, "text"):
                 words = words_of(part)
                 chances = word_chances(model, part, words)
-                signs = document_signs(chances, words.offsets)
-                logit = signs @ model["document"][:2] + model["document"][2]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.rows.column(0),
-                        pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30)))),
+                        pa.array(text_scores(model, words, chances)),
                         pa.array(_toxic_spans(part, words, chances), SCORED.field("spans").type),
                     ],
                     schema=SCORED,
@@ -295,3 +299,16 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         judge, "doc_id long, score double, spans array<struct<start: long, end: long, probability: double>>"
     )
+
+
+def drop_toxic(docs: DataFrame, model: dict, limit: float) -> DataFrame:
+    """The rows whose text scores below `limit`, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                words = words_of(part)
+                scores = text_scores(model, words, word_chances(model, part, words))
+                yield part.rows.filter(pa.array(scores < limit))
+
+    return docs.mapInArrow(keep, docs.schema)
