@@ -41,16 +41,17 @@ _LOW = {base: _power_steps(base, 1 << _LOW_BITS) for base in (_BASE, _INVERSE)}
 _HIGH = {base: _power_steps(pow(base, 1 << _LOW_BITS, 1 << 64), 1 << _LOW_BITS) for base in (_BASE, _INVERSE)}
 
 
-def _powers_upto(count: int) -> np.ndarray:
-    """Powers 0 to count - 1 of the hash base."""
-    blocks = _HIGH[_BASE][: (count >> _LOW_BITS) + 1, None]
-    return (blocks * _LOW[_BASE][: min(count, 1 << _LOW_BITS)]).ravel()[:count]
-
-
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Polynomial hashes of all prefixes; `span_hashes` derives that of any substring."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers_upto(len(data)), out=sums[1:])
+    step = 1 << _LOW_BITS
+    for number, start in enumerate(range(0, len(data), step)):
+        block = data[start : start + step].astype(np.uint64)
+        block += np.uint64(1)
+        block *= _LOW[_BASE][: len(block)]
+        block *= _HIGH[_BASE][number]
+        block[:1] += sums[start : start + 1]
+        np.cumsum(block, out=sums[start + 1 : start + 1 + len(block)])
     return sums
 
 
