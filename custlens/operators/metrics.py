@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from custlens.operators.small import join_small
 
 ROC_BUCKETS = 256
-APPROX_ROC_BINS = 10_000
+APPROX_ROC_BINS = 200
+EQUAL_WIDTH_BINS = 1000
 
 
 def confusion_matrix(
@@ -224,21 +225,33 @@ def approx_roc_auc(
     df: DataFrame, label: str = "label", scores: str = "probability", by=(), classes=(0, 1, 2),
     bins: int = APPROX_ROC_BINS,
 ) -> DataFrame:
-    """ROC area with scores grouped into `bins` equal-width bins over [0, 1].
+    """ROC area with scores grouped into bins of equal width, cut further at approximate quantiles.
 
-    The score table shrinks to at most `bins` + 1 rows per (group, class) in a
-    map-side-combined aggregation, whatever its size. Grouping only merges
-    neighbouring scores into ties; the area moves by at most
-    sum over bins of pos_b * neg_b / (2 * N_pos * N_neg).
+    Each curve's bins are cut at `bins` quantiles of its positives' scores and
+    as many of its negatives', so they follow the scores wherever these lie;
+    scores rounded to less than a bin's width stay apart.
+    Grouping merges neighbouring scores into ties and moves the area by at most
+    sum over bins of pos_b * neg_b / (2 * N_pos * N_neg), about 1 / (2 * bins).
     """
     by = list(by)
     keys = by + ["class"]
     exploded = df.select(*by, F.col(label).alias("_label"), F.posexplode(scores).alias("class", "score"))
     exploded = exploded.where(F.col("class").isin(list(classes)) & F.col("score").isNotNull())
-    binned = F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins)) / F.lit(float(bins))
     is_pos = F.col("_label") == F.col("class")
-    points = exploded.groupBy(*by, "class", binned.alias("score")).agg(
-        F.count(F.when(is_pos, 1)).alias("pos"), F.count(F.when(~is_pos, 1)).alias("neg")
+    ranks = [i / bins for i in range(1, bins)]
+    cuts = [F.percentile_approx(F.when(side, F.col("score")), ranks, 20 * bins) for side in (is_pos, ~is_pos)]
+    none = F.array().cast("array<double>")
+    edges = exploded.groupBy(*keys).agg(
+        F.array_union(F.coalesce(cuts[0], none), F.coalesce(cuts[1], none)).alias("_edges")
+    )
+    counted = _one_vs_rest(df, label, scores, by, classes)
+    # Both numbers grow with the score, so their sum tells apart whatever either does.
+    width = F.floor(F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0)) * EQUAL_WIDTH_BINS)
+    binned = (F.size(F.filter("_edges", lambda edge: edge < F.col("score"))) + width).cast("double")
+    points = (
+        join_small(counted, edges, keys)
+        .groupBy(*keys, binned.alias("score"))
+        .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     )
     return _finish_auc(df, points, by, keys, classes, ROC_BUCKETS)
 
@@ -272,3 +285,31 @@ def compare_models(df: DataFrame, label: str = "label", prediction: str = "predi
 def prediction_pairs(df: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
     """The (prediction, label) pairs every metric reads, label cast to double."""
     return df.select(F.col(prediction).cast("double").alias("prediction"), F.col(label).cast("double").alias("label"))
+
+
+def calibration(
+    df: DataFrame, label: str = "label", prediction: str = "prediction", scores: str = "probability",
+    by: str = "model", bands: int = 10,
+) -> DataFrame:
+    """Mean confidence and accuracy per band of confidence, and each group's mean absolute gap.
+
+    Confidence is the probability of the predicted class, rounded to whole
+    percents to find its band; the last band includes 100. Rows without a
+    confidence (null or NaN) are left out.
+    """
+    confidence = F.get(scores, F.col(prediction).cast("int"))
+    percent = F.round(100 * F.col("confidence")).cast("int")
+    counted = (
+        df.select(by, confidence.alias("confidence"), (F.col(prediction) == F.col(label)).cast("int").alias("ok"))
+        .where(F.col("confidence").isNotNull() & ~F.isnan("confidence"))
+        .groupBy(by, F.least(F.floor(percent * bands / 100), F.lit(bands - 1)).cast("int").alias("band"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n"),
+            F.avg("confidence").alias("mean_confidence"),
+            F.avg("ok").alias("accuracy"),
+        )
+        .withColumn("gap", F.col("accuracy") - F.col("mean_confidence"))
+    )
+    group = Window.partitionBy(by)
+    error = F.sum(F.col("n") * F.abs("gap")).over(group) / F.sum("n").over(group)
+    return counted.withColumn("calibration_error", error.cast("double"))

@@ -171,14 +171,17 @@ def approx_distinct_counts(df: DataFrame, columns=None, lg_config_k: int = HLL_L
 
     Sketches have a fixed size, so this is one pass with no shuffle of values.
     Small cardinalities are held as exact coupon lists inside the sketch. Text
-    compares exactly; floating values compare by their text form, so NaN is a
+    compares exactly and gets a fixed first character, because sketches skip
+    empty strings; floating values compare by their text form, so NaN is a
     value of its own.
     """
     columns = list(columns or df.columns)
 
     def keyed(c):
         dt = df.schema[c].dataType
-        return F.col(c) if isinstance(dt, (T.IntegerType, T.LongType, T.StringType)) else F.col(c).cast("string")
+        if isinstance(dt, T.StringType):
+            return F.concat(F.lit("="), F.col(c))
+        return F.col(c) if isinstance(dt, (T.IntegerType, T.LongType)) else F.col(c).cast("string")
 
     wide = df.agg(
         *[F.hll_sketch_estimate(F.hll_sketch_agg(keyed(c), lg_config_k)).alias(f"d{i}") for i, c in enumerate(columns)]

@@ -401,3 +401,41 @@ t AS (SELECT *, sa * sb / (n * (n - 1) / 2.0) AS e, (sa + sb) / 2.0 AS top FROM
 SELECT algorithm_a, algorithm_b, n::BIGINT AS n,
        (CASE WHEN top - e <> 0 THEN (idx - e) / (top - e) END)::DOUBLE AS adjusted_rand FROM t
 """
+
+
+def campaign_acceptance_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acceptance rate of each campaign per cluster and income class of every earlier clustering run.
+
+    A shopper counts for the campaigns they were offered. Offers and answers
+    are summed per group in one pass and unfolded to one row per campaign.
+    """
+    flags = {f"cmp{n}": f"accepted_cmp{n}" for n in range(1, 6)} | {"last": "response"}
+    answers = read_table(spark, tables_dir, "segment_features").select(KEY, "income", "response").join(
+        read_table(spark, tables_dir, "segment_campaigns"), KEY, "left"
+    )
+    sums = [
+        F.struct(
+            F.lit(campaign).alias("campaign"),
+            F.count(flag).cast("bigint").alias("n_offered"),
+            F.coalesce(F.sum(flag), F.lit(0)).cast("bigint").alias("n_accepted"),
+        )
+        for campaign, flag in flags.items()
+    ]
+    groups = ["algorithm", "cluster", "income"]
+    counted = read_table(spark, tables_dir, "segment_assignments").select(KEY, "algorithm", "cluster").join(
+        answers, KEY
+    ).groupBy(*groups).agg(F.array(*sums).alias("campaigns"))
+    return counted.select(*groups, F.inline("campaigns")).where("n_offered > 0").withColumn(
+        "acceptance_rate", F.col("n_accepted") / F.col("n_offered")
+    )
+
+
+CAMPAIGN_ACCEPTANCE_BY_SEGMENT_SQL = """
+WITH s AS (SELECT a.algorithm, a.cluster, f.income, c.accepted_cmp1 AS cmp1, c.accepted_cmp2 AS cmp2,
+        c.accepted_cmp3 AS cmp3, c.accepted_cmp4 AS cmp4, c.accepted_cmp5 AS cmp5, f.response AS last
+      FROM segment_assignments a JOIN segment_features f USING (row_id) LEFT JOIN segment_campaigns c USING (row_id)),
+u AS (UNPIVOT s ON cmp1, cmp2, cmp3, cmp4, cmp5, last INTO NAME campaign VALUE accepted)
+SELECT algorithm, cluster::INT AS cluster, income::INT AS income, campaign, count(*)::BIGINT AS n_offered,
+       sum(accepted)::BIGINT AS n_accepted, (sum(accepted) / count(*))::DOUBLE AS acceptance_rate
+FROM u GROUP BY ALL
+"""

@@ -135,3 +135,20 @@ SELECT model, n, accuracy, weighted_precision, weighted_recall, weighted_f1, wei
        (row_number() OVER (ORDER BY accuracy DESC, weighted_f1 DESC, model ASC))::INT AS rank
 FROM acc JOIN w USING (model) LEFT JOIN m USING (model)
 """
+
+
+def calibration_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted confidence against the share of correct predictions, per model and band of ten percent."""
+    return metrics.calibration(_scores(spark, tables_dir), by="model")
+
+
+CALIBRATION_BY_MODEL_SQL = """
+WITH s AS (SELECT model, label, prediction, probability[prediction::INT + 1] AS confidence FROM model_scores),
+b AS (SELECT model, least(round(100 * confidence)::INT // 10, 9)::INT AS band, count(*)::BIGINT AS n,
+        avg(confidence) AS mean_confidence, avg((prediction = label)::INT) AS accuracy
+      FROM s WHERE confidence IS NOT NULL AND NOT isnan(confidence) GROUP BY ALL)
+SELECT *, accuracy - mean_confidence AS gap,
+       (sum(n * abs(accuracy - mean_confidence)) OVER (PARTITION BY model) / sum(n) OVER (PARTITION BY model))::DOUBLE
+         AS calibration_error
+FROM b
+"""

@@ -36,13 +36,13 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType | None = None, quarantine_path: str | None = None,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header under `schema` (types inferred only when no schema is given).
 
     Rows whose fields do not parse under the schema are written, with their
     raw text, to `quarantine_path` when given and left out of the result.
-    `multi_line` allows quoted fields holding line breaks.
+    `multi_line` allows quoted fields holding line breaks, at the price of one task per file.
     """
     reader = spark.read.options(**_COMMON).option("multiLine", str(multi_line).lower()).option(
         "nullValue", _READ_NULL_MARK

@@ -8,7 +8,7 @@ import duckdb
 
 TABLES = [
     "shoppers", "income_classes", "segment_features", "model_scores",
-    "segment_assignments", "category_orders",
+    "segment_assignments", "segment_campaigns", "category_orders",
 ]
 
 

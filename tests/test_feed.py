@@ -10,6 +10,7 @@ from custlens.functions.dates import parse_mixed_date
 from custlens.functions.text import fold_text
 from custlens.operators.current import duplicate_report, latest_per_key
 from custlens.operators.prepare import PreparationStats, category_lookup, encode_category, fill_and_encode
+from custlens.operators.profile import approx_distinct_counts
 
 T = datetime.datetime
 
@@ -78,3 +79,8 @@ def test_bins_closed_on_the_right(spark):
     df = spark.createDataFrame([(0.0,), (1.0,), (1.5,), (2.0,), (3.0,), (None,), (float("nan"),)], "v double")
     got = [r["b"] for r in df.select(cuts_below(F.col("v"), [1.0, 2.0]).alias("b")).collect()]
     assert got == [0, 0, 1, 1, 2, None, None]
+
+
+def test_approximate_distinct_counts_empty_text(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,), ("a",)], "t string")
+    assert approx_distinct_counts(df).first()["n_distinct_approx"] == 3

@@ -20,7 +20,7 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     df = spark.createDataFrame(rows, "t string, x double, n int")
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
     write_csv(df.repartition(3), path)
-    back = sorted(read_csv(spark, path, df.schema).collect(), key=lambda r: (r["n"] is None, r["n"] or 0))
+    back = sorted(read_csv(spark, path, df.schema, multi_line=True).collect(), key=lambda r: (r["n"] is None, r["n"] or 0))
     expected = sorted(rows, key=lambda r: (r[2] is None, r[2] or 0))
     for got, exp in zip(back, expected):
         assert got["t"] == exp[0] and got["n"] == exp[2]

@@ -2,13 +2,16 @@
 their stated error, model structures, clusterings and live scoring."""
 
 import os
+from datetime import datetime
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from custlens.operators import tuning
 from custlens.plans import classifier_jobs, cluster_jobs, feed_jobs, scoring_jobs
 from custlens.sources.schemas import CLUSTERING_FEATURES, SHOPPER_COLUMNS
 from custlens.streaming import jobs as stream_jobs
@@ -156,3 +159,25 @@ def test_clusterers_recover_separated_blobs(spark):
         vec = model.transform(VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(df))
         pairs = {(r["truth"], r["prediction"]) for r in vec.select("truth", "prediction").distinct().collect()}
         assert len(pairs) == 3 and len({p for _, p in pairs}) == 3
+
+
+def test_equal_folds_tie_in_any_order(spark):
+    folds = [0.1, 0.7, 0.3, 0.9, 0.2]
+    for turn in range(5):
+        rows = [(0, n, a) for n, a in enumerate(folds)] + [(1, n, a) for n, a in enumerate(folds[turn:] + folds[:turn])]
+        summary = tuning.summarize(spark.createDataFrame(rows, "candidate int, fold int, accuracy double"))
+        assert tuning.best_candidate(summary) == 0 and summary[0]["mean"] == summary[1]["mean"]
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_late_records_across_files(spark, small, tmp_path, files_per_batch):
+    table = pq.read_table(os.path.join(small, "shoppers.parquet")).slice(0, 40)
+    place = table.schema.get_field_index("loaded_at")
+    os.mkdir(tmp_path / "shoppers.parquet")
+    for number, month in enumerate((8, 3)):
+        loaded = pa.array([datetime(2024, month, 1)] * 40, table.schema.field(place).type)
+        path = tmp_path / "shoppers.parquet" / f"part-{number}.parquet"
+        pq.write_table(table.set_column(place, table.schema.field(place), loaded), path)
+        os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
+    late = stream_jobs.stream_late_records(spark, str(tmp_path), max_files_per_trigger=files_per_batch)
+    assert late.count() == 40

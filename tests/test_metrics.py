@@ -141,3 +141,11 @@ def test_roc_with_concentrated_scores(spark):
     neg = [s for s, p in pairs if not p]
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
     assert got == pytest.approx(wins / (len(pos) * len(neg)))
+
+
+def test_approximate_area_of_concentrated_scores(spark):
+    # All scores lie below 0.0001, and every positive scores above every negative.
+    rows = [(int(n >= 500), [1 - n * 1e-7, n * 1e-7]) for n in range(1000)]
+    df = spark.createDataFrame(rows, "label int, probability array<double>")
+    areas = {r["class"]: r["auc"] for r in metrics.approx_roc_auc(df, classes=(0, 1)).collect()}
+    assert areas == {0: pytest.approx(1.0, abs=0.005), 1: pytest.approx(1.0, abs=0.005)}

@@ -51,6 +51,9 @@ CASES = [
     (ej.roc_auc, ej.ROC_AUC_SQL, ["model", "class"]),
     (ej.approx_roc_auc, ej.ROC_AUC_SQL, ["model", "class"]),
     (ej.compare_classifiers, ej.COMPARE_CLASSIFIERS_SQL, "model"),
+    (ej.calibration_by_model, ej.CALIBRATION_BY_MODEL_SQL, ["model", "band"]),
+    (cj.campaign_acceptance_by_segment, cj.CAMPAIGN_ACCEPTANCE_BY_SEGMENT_SQL,
+     ["algorithm", "cluster", "income", "campaign"]),
     (cj.cluster_sizes, cj.CLUSTER_SIZES_SQL, ["algorithm", "cluster"]),
     (cj.cluster_centers, cj.CLUSTER_CENTERS_SQL, ["algorithm", "cluster", "feature"]),
     (cj.silhouette, cj.SILHOUETTE_SQL, "algorithm"),
