@@ -2,23 +2,20 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so a global quantile of a continuous column would land in
-a single task. ``order_statistics`` instead brackets each wanted rank with
-``percentile_approx`` (a bounded sketch), verifies the bracket with exact
-counts, and ranks only the rows inside it: a window over roughly
-``4 * n / accuracy`` distinct values. A failed check widens the bracket, so the
-answer is always exact.
+a single task. ``order_statistics`` instead compares all rows with a few
+values that ``percentile_approx`` (a bounded sketch) places around each wanted
+rank. Exact counts tell which of them is the answer, or between which two it
+lies; the search then goes on among the rows between these. Every pass is an
+aggregation with a few numbers per group, at any size, and the answer is exact
+whatever the sketch's error.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
-# Groups up to this many values are ranked directly by one window pass: a
-# bounded amount of work for one task, cheaper than sketching first.
-DIRECT_RANK_LIMIT = 2_000_000
-_WIDEN_ROUNDS = 5
 
 
 def present(col: Column) -> Column:
@@ -42,6 +39,58 @@ def group_sizes(df: DataFrame, value: str, groups, by=None) -> dict:
     return {g: int(row[f"n{i}"]) for i, g in enumerate(groups)}
 
 
+def _stretch_of(group_by, stretches) -> Column:
+    """Number of the stretch (group, low, high) that holds a row, or null; stretches never overlap."""
+    tag = F.lit(None).cast("int")
+    for number, (group, low, high) in reversed(list(enumerate(stretches))):
+        inside = _group_cond(group_by, group)
+        if low is not None:
+            inside = inside & (F.col("_v") > F.lit(low)) & (F.col("_v") < F.lit(high))
+        tag = F.when(inside, F.lit(number)).otherwise(tag)
+    return tag
+
+
+def _pivots(tagged: DataFrame, wanted: dict, accuracy: int) -> dict:
+    """Values to compare rows with, per stretch: its ends and sketched values around every wanted rank.
+
+    `wanted` maps a stretch's number to its rows and the ranks sought among them.
+    """
+    places = {}
+    for number, (rows, ranks) in wanted.items():
+        slack = math.ceil(2 * rows / accuracy) if 2 * rows > accuracy else 0
+        near = {min(max(r + step, 1), rows) for r in ranks for step in (-slack, 0, slack)}
+        places[number] = [(r - 0.5) / rows for r in near]
+    shares = sorted({share for some in places.values() for share in some})
+    position = {share: i for i, share in enumerate(shares)}
+    sketched = tagged.groupBy("_t").agg(
+        F.min("_v").alias("least"),
+        F.max("_v").alias("most"),
+        F.percentile_approx("_v", shares, accuracy).alias("near"),
+    )
+    pivots = {}
+    for row in sketched.collect():
+        least, most = row["least"], row["most"]
+        found = {least, most} | {row["near"][position[share]] for share in places[row["_t"]]}
+        if isinstance(least, int):
+            # The sketch holds doubles, which cannot tell large neighbouring integers apart.
+            found.add((least + most) // 2)
+        pivots[row["_t"]] = sorted(p for p in found if least <= p <= most)
+    return pivots
+
+
+def _ranks_of(tagged: DataFrame, pivots: dict) -> dict:
+    """Exact number of a stretch's rows below and up to each of its pivots."""
+    kind = tagged.schema["_v"].dataType
+    width = max(map(len, pivots.values()))
+    padded = [pivots[number] + pivots[number][-1:] * (width - len(pivots[number])) for number in sorted(pivots)]
+    counts = []
+    for i in range(width):
+        pivot = F.element_at(F.array(*[F.lit(row[i]).cast(kind) for row in padded]), F.col("_t") + 1)
+        counts += [F.count_if(F.col("_v") < pivot), F.count_if(F.col("_v") <= pivot)]
+    rows = tagged.groupBy("_t").agg(F.array(*counts).alias("n")).collect()
+    return {row["_t"]: list(zip(row["n"][::2], row["n"][1::2])) for row in rows}
+
+
 def order_statistics(
     df: DataFrame, value: str, targets, by=None, sizes=None, accuracy=DEFAULT_ACCURACY
 ) -> dict:
@@ -60,71 +109,31 @@ def order_statistics(
         if not 1 <= r <= sizes.get(g, 0):
             raise ValueError(f"rank {r} outside 1..{sizes.get(g, 0)} for group {g!r}")
 
-    eps = 1.0 / accuracy
-    brackets = {t: (None, None, 0) for t in targets if sizes[t[0]] <= DIRECT_RANK_LIMIT}
-    pending = [t for t in targets if t not in brackets]
-    margin = 2.0
-    for _ in range(_WIDEN_ROUNDS):
-        if not pending:
-            break
-        # 1. Candidate bounds from a bounded sketch.
-        exprs = []
-        for i, (g, r) in enumerate(pending):
-            p = r / sizes[g]
-            lo_p, hi_p = max(0.0, p - margin * eps), min(1.0, p + margin * eps)
-            exprs.append(
-                F.percentile_approx(
-                    F.when(_group_cond(by, g), F.col("_v")), [lo_p, hi_p], accuracy
-                ).alias(f"b{i}")
-            )
-        row = base.agg(*exprs).first()
-        bounds = {t: (row[f"b{i}"][0], row[f"b{i}"][1]) for i, t in enumerate(pending)}
-        # 2. Exact counts below and up to the bounds.
-        exprs = []
-        for i, (g, r) in enumerate(pending):
-            lo, hi = bounds[(g, r)]
-            cond = _group_cond(by, g)
-            exprs.append(F.count(F.when(cond & (F.col("_v") < F.lit(lo)), 1)).alias(f"below{i}"))
-            exprs.append(F.count(F.when(cond & (F.col("_v") <= F.lit(hi)), 1)).alias(f"upto{i}"))
-        row = base.agg(*exprs).first()
-        still = []
-        for i, t in enumerate(pending):
-            below, upto = row[f"below{i}"], row[f"upto{i}"]
-            if below < t[1] <= upto:
-                brackets[t] = (bounds[t][0], bounds[t][1], below)
-            else:
-                still.append(t)
-        pending = still
-        margin *= 8
-    for t in pending:
-        # Last resort: the whole group is the bracket (still exact).
-        brackets[t] = (None, None, 0)
-
-    # 3. Rank the distinct values inside each bracket.
-    ordered = list(brackets)
-    tags = []
-    for i, t in enumerate(ordered):
-        lo, hi, _ = brackets[t]
-        cond = _group_cond(by, t[0])
-        if lo is not None:
-            cond = cond & F.col("_v").between(F.lit(lo), F.lit(hi))
-        tags.append(F.when(cond, F.lit(i)))
-    need = F.array(*[F.lit(t[1] - brackets[t][2]) for t in ordered])
-    inside = (
-        base.select(F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())).alias("_t"), "_v")
-        .groupBy("_t", "_v")
-        .count()
-    )
-    w = Window.partitionBy("_t").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    picked = (
-        inside.withColumn("_cum", F.sum("count").over(w))
-        .where(F.col("_cum") >= F.element_at(need, F.col("_t") + 1))
-        .groupBy("_t")
-        .agg(F.min("_v").alias("_v"))
-        .collect()
-    )
-    found = {row["_t"]: row["_v"] for row in picked}
-    return {t: found[i] for i, t in enumerate(ordered)}
+    found = {}
+    # Each stretch (group, low, high) with its rows and the targets in it, as {rank in the stretch: target}.
+    # Both ends are left out; at first a stretch is a whole group.
+    stretches = {}
+    for g, r in targets:
+        stretches.setdefault((g, None, None), (sizes[g], {}))[1][r] = (g, r)
+    while stretches:
+        keys = list(stretches)
+        tagged = base.select(_stretch_of(by, keys).alias("_t"), "_v").where(F.col("_t").isNotNull())
+        pivots = _pivots(tagged, {i: stretches[key] for i, key in enumerate(keys)}, accuracy)
+        counts = _ranks_of(tagged, pivots)
+        narrower = {}
+        for i, key in enumerate(keys):
+            for rank, target in stretches[key][1].items():
+                # The first pivot with that many rows up to it is the answer, or the end of a narrower stretch.
+                at = next(j for j, (_, upto) in enumerate(counts[i][: len(pivots[i])]) if upto >= rank)
+                below, high = counts[i][at][0], pivots[i][at]
+                if below < rank:
+                    found[target] = high
+                    continue
+                before = counts[i][at - 1][1]
+                stretch = (key[0], pivots[i][at - 1], high)
+                narrower.setdefault(stretch, (below - before, {}))[1][rank - before] = target
+        stretches = narrower
+    return found
 
 
 def continuous_quantiles(df: DataFrame, value: str, probs, by=None, groups=None) -> dict:

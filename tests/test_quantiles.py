@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from custlens.operators import quantiles
 from custlens.operators.prepare import iqr_bounds, iqr_flags, quartiles
@@ -15,11 +16,8 @@ def _values(spark, values, groups=None):
     return spark.createDataFrame(rows, "v double, g int")
 
 
-@pytest.mark.parametrize("direct", [True, False])
-def test_order_statistics_exact_with_ties(spark, monkeypatch, direct):
-    if not direct:
-        # force the sketch-and-bracket path with a coarse sketch
-        monkeypatch.setattr(quantiles, "DIRECT_RANK_LIMIT", 0)
+@pytest.mark.parametrize("accuracy", [50, quantiles.DEFAULT_ACCURACY])
+def test_order_statistics_exact_with_ties(spark, accuracy):
     rng = random.Random(11)
     values = [float(rng.randint(0, 300)) for _ in range(3000)] + [None, float("nan")]
     groups = [rng.randint(0, 2) for _ in values]
@@ -28,12 +26,29 @@ def test_order_statistics_exact_with_ties(spark, monkeypatch, direct):
     for g in range(3):
         n = sum(1 for v, gg in zip(values, groups) if gg == g and v is not None and v == v)
         targets += [(g, 1), (g, n // 3), (g, n // 2 + 1), (g, n)]
-    got = quantiles.order_statistics(df, "v", targets, by="g", accuracy=50)
+    got = quantiles.order_statistics(df, "v", targets, by="g", accuracy=accuracy)
     for g, r in targets:
         ordered = sorted(v for v, gg in zip(values, groups) if gg == g and v is not None and v == v)
         assert got[(g, r)] == ordered[r - 1]
 
 
+def test_order_statistics_of_large_neighbouring_integers(spark):
+    first = 2**60
+    df = spark.range(first, first + 3000).unionByName(spark.range(500).selectExpr(f"{first + 7}L AS id"))
+    ordered = sorted([*range(first, first + 3000), *[first + 7] * 500])
+    ranks = [1, 8, 400, 509, 2000, 3500]
+    got = quantiles.order_statistics(df, "id", [(None, r) for r in ranks], accuracy=100)
+    assert got == {(None, r): ordered[r - 1] for r in ranks}
+
+
+def test_order_statistics_rank_no_rows(spark, monkeypatch):
+    plans = []
+    collect = DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda df: plans.append(df._jdf.queryExecution().toString()) or collect(df))
+    quantiles.order_statistics(_values(spark, [3.0, 1.0, 2.0]), "v", [(None, 2)])
+    assert plans and not any("Window" in plan or "Sort [" in plan for plan in plans)
+
+
 def test_continuous_quantiles_match_numpy_linear(spark):
     rng = random.Random(5)
     values = [rng.gauss(50, 20) for _ in range(999)]
