@@ -64,7 +64,7 @@ def shingle_sets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set key, signature (one byte per hash) and trie nodes of every text with words."""
+    """Set key, signature (one byte per hash, two per node) and trie nodes of every text with words."""
     depth = prefix_depth()
     for batch in batches:
         for part in text_slices(batch, "text"):
@@ -82,7 +82,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes = np.zeros((len(filled), TREES), np.uint64) + np.arange(TREES, dtype=np.uint64)
             for step in range(depth):
                 nodes = mix(nodes * np.uint64(31) + trees[:, :, step])
-            signature = (least & np.uint64(255)).astype(np.uint8)
+            # The end of each node's hash tells, with the hashes on its path, which nodes two texts share.
+            signature = np.hstack(
+                [(least & np.uint64(255)).astype(np.uint8), nodes.astype("<u2").view(np.uint8).reshape(len(filled), -1)]
+            )
             yield pa.RecordBatch.from_arrays(
                 [
                     part.rows.column(0).take(pa.array(filled)),
@@ -95,22 +98,39 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similar(signatures: np.ndarray, leader: np.ndarray) -> np.ndarray:
-    return (signatures == leader).mean(axis=1)
+    return (signatures[:, : TREES * DEPTH] == leader[: TREES * DEPTH]).mean(axis=1)
+
+
+def _met_before(signatures: np.ndarray, leader: np.ndarray, tree: int) -> np.ndarray:
+    """Whether texts share a trie node with the leader in a tree ahead of this one."""
+    hashes, ends = np.split(signatures == leader, [TREES * DEPTH], axis=1)
+    paths = hashes.reshape(-1, TREES, DEPTH)[:, :tree, : prefix_depth()].all(axis=2)
+    return (paths & ends.reshape(-1, TREES, 2)[:, :tree].all(axis=2)).any(axis=1)
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link texts of a trie node to its leaders; rows (node, text, signature) come sorted by node.
+    """Link texts of a trie node to its leaders; rows (node, text, signature, tree) come sorted by node.
 
     A text joins a leader's group at an estimated similarity of `near` and is
     linked to it from `far` on. Two texts above the threshold are then linked
-    through a leader: their distances to it differ by at most their own.
+    through a leader: their distances to it differ by at most their own. For
+    the same reason a text and a leader that are at least `settled` alike are
+    already connected if they met in an earlier tree, and are not linked again.
     """
     near = THRESHOLD - 0.1
     far = max(0.1, THRESHOLD + near - 1 - 0.1)
+    settled = 1 + far - near + 0.01
     node, leaders, names = None, [], []
+
+    def links_to(number: int, rows: np.ndarray, likeness: np.ndarray) -> tuple[np.ndarray, int]:
+        rows, likeness = rows[likeness >= far], likeness[likeness >= far]
+        known = (likeness >= settled) & _met_before(signatures[rows], leaders[number], trees[rows[0]] if len(rows) else 0)
+        return texts[rows[~known]], names[number]
+
     for batch in batches:
         nodes = batch.column(0).to_numpy()
         texts = batch.column(1).to_numpy()
+        trees = batch.column(3).to_numpy()
         links: list[tuple[np.ndarray, int]] = []
         if not len(nodes):
             continue
@@ -131,13 +151,12 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names.append(int(texts[rest[0]]))
                     rest = rest[1:]
                 likeness = _similar(signatures[rest], leaders[number])
-                links.append((texts[rest[likeness >= far]], names[number]))
+                links.append(links_to(number, rest, likeness))
                 # Texts near a leader never lead, but later leaders may still link to them.
                 taken = likeness >= near
                 if taken.any() and number + 1 < len(leaders):
                     for other in range(number + 1, len(leaders)):
-                        again = _similar(signatures[rest[taken]], leaders[other]) >= far
-                        links.append((texts[rest[taken][again]], names[other]))
+                        links.append(links_to(other, rest[taken], _similar(signatures[rest[taken]], leaders[other])))
                 rest = rest[~taken]
                 number += 1
         a = np.concatenate([found for found, _ in links] or [np.zeros(0, np.int64)])
@@ -203,7 +222,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = materialize(signed.select("doc_id", "set_key").join(sets, "set_key"), "sets")
     leading = named.where("doc_id = first").select("doc_id", "copies")
 
-    nodes = signed.join(leading, "doc_id").select(F.explode("nodes").alias("node"), "doc_id", "signature")
+    nodes = signed.join(leading, "doc_id").select(F.posexplode("nodes").alias("tree", "node"), "doc_id", "signature")
+    nodes = nodes.select("node", "doc_id", "signature", "tree")
     met = nodes.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_meet, "a long, b long")
     groups = components(met).withColumnRenamed("node", "doc_id")
 
