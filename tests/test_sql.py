@@ -4,6 +4,7 @@ import pytest
 
 from custlens.plans import cluster_jobs as cj
 from custlens.plans import evaluation_jobs as ej
+from custlens.plans import monitoring_jobs as mj
 from custlens.plans import feed_jobs as fj
 from custlens.plans import prepare_jobs as pj
 from custlens.plans import sample_jobs as sj
@@ -62,6 +63,8 @@ CASES = [
     (cj.income_channel_profile, cj.INCOME_CHANNEL_PROFILE_SQL, ["income", "measure"]),
     (cj.mixture_component_summary, cj.MIXTURE_COMPONENT_SUMMARY_SQL, ["algorithm", "component", "feature"]),
     (cj.cluster_income_mix, cj.CLUSTER_INCOME_MIX_SQL, ["algorithm", "cluster", "income"]),
+    (mj.feature_correlations, mj.FEATURE_CORRELATIONS_SQL, ["feature_a", "feature_b"]),
+    (mj.feature_drift_report, mj.FEATURE_DRIFT_REPORT_SQL, ["month", "feature"]),
     (cj.clustering_agreement, cj.CLUSTERING_AGREEMENT_SQL, ["algorithm_a", "algorithm_b"]),
 ]
 
