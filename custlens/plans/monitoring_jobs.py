@@ -126,7 +126,8 @@ def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 FEATURE_DRIFT_REPORT_SQL = f"""
 WITH current AS (SELECT CASE WHEN loaded_at >= TIMESTAMP '{BASELINE_END}' THEN date_trunc('month', loaded_at)::DATE END AS month,
-                        {", ".join(f"{_value_sql(c)} AS {c}" for c in FEATURES)} FROM ({CURRENT_SHOPPERS_SQL})),
+                        {", ".join(f"{_value_sql(c)} AS {c}" for c in FEATURES)}
+                 FROM ({CURRENT_SHOPPERS_SQL}) WHERE loaded_at IS NOT NULL),
 v AS (UNPIVOT INCLUDE NULLS current ON {", ".join(FEATURES)} INTO NAME feature VALUE x),
 ranked AS (SELECT feature, x, row_number() OVER (PARTITION BY feature ORDER BY x) AS r, count(*) OVER (PARTITION BY feature) AS n
            FROM v WHERE month IS NULL AND x IS NOT NULL),
