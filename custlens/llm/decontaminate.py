@@ -1,11 +1,11 @@
 """Find training texts that contain test items, verbatim or edited.
 
-Every stretch of a test item contributes its rarest word n-gram as a seed,
-rarity being the number of corpus texts that hold the n-gram. Where a seed
-occurs in a text, the item is aligned with the passage around it
-(Smith-Waterman over words), which forgives replaced, missing and added
-words. Choosing the rarest per stretch, and not by a fixed frequency, keeps
-seeds for items that were copied many times.
+Every three words of a test item that follow one another, or of which the
+third comes one word late, are a seed. Where a text holds a seed, the item is
+aligned with the passage around it (Smith-Waterman over words), which forgives
+replaced, missing and added words. No seed is left out for being frequent. A
+copy that scores `MIN_SCORE` and only replaces words keeps at least 60 % of
+them, too many to avoid every seed in an item of 11 to `FULL_WORDS` words.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from custlens.llm.arrays import TextSlice, Words, ngram_hashes, ngrams_within, ranges, text_slices, words_of
 
 SEED_WORDS = 3
-STRETCH = 3
+# Distance from the first to the third word of a seed.
+REACHES = (2, 3)
 MIN_SCORE = 0.4
 FULL_WORDS = 50
 BLOCK_CHARS = 8_000_000
+BLOCK_SEEDS = 1 << 20
 
 _MATCH, _MISMATCH, _GAP = 1.0, 0.5, 0.5
 
@@ -39,8 +41,20 @@ MATCHES = pa.schema(
 )
 
 
+def _seeds(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and row of every seed; equal words have equal hashes at either reach."""
+    pairs = ngram_hashes(hashes, 2)
+    grams, places, rows = [], [], []
+    for reach in REACHES:
+        first, row = ngrams_within(offsets, reach + 1)
+        grams.append(pairs[first] + hashes[first + reach])
+        places.append(first)
+        rows.append(row)
+    return np.concatenate(grams), np.concatenate(places), np.concatenate(rows)
+
+
 class Items:
-    """Words and n-grams of a block of test items; `grams` is sorted, `places` are word positions."""
+    """Words and seeds of a block of test items; `grams` is sorted, `places` are word positions."""
 
     def __init__(self, table: pa.Table) -> None:
         batches = table.combine_chunks().to_batches()
@@ -48,60 +62,10 @@ class Items:
         part = next(text_slices(batches[0], "text", max_bytes=1 << 40))
         words = words_of(part)
         self.words, self.offsets = words.hashes, words.offsets
-        self.size = SEED_WORDS
-        places, rows = ngrams_within(self.offsets, self.size)
-        grams = ngram_hashes(self.words, self.size)[places]
+        grams, places, rows = _seeds(self.words, self.offsets)
         order = np.argsort(grams, kind="stable")
         self.grams, self.places, self.rows = grams[order], places[order], rows[order]
 
-    def keep_seeds(self, texts_with: np.ndarray) -> None:
-        """Keep the rarest n-gram of every `STRETCH` neighbours, given the frequency of each distinct n-gram."""
-        frequency = texts_with[np.searchsorted(np.unique(self.grams), self.grams)]
-        order = np.argsort(self.places)
-        rank = np.empty(len(order), np.int64)
-        # Ties go to the earlier hash, so equal items have equal seeds.
-        rank[np.lexsort((self.grams, frequency))] = np.arange(len(order))
-        rank, rows = rank[order], self.rows[order]
-        keep = np.zeros(len(order), bool)
-        counts = np.bincount(rows, minlength=len(self.ids))
-        firsts = np.cumsum(counts) - counts
-        stretches = np.maximum(counts - STRETCH + 1, np.minimum(counts, 1))
-        begins = ranges(firsts, stretches)
-        limit = np.repeat(firsts + counts, stretches)
-        window = np.minimum(begins[:, None] + np.arange(STRETCH), limit[:, None] - 1)
-        if len(window):
-            keep[window[np.arange(len(window)), rank[window].argmin(axis=1)]] = True
-        chosen = np.sort(order[keep])
-        self.grams, self.places, self.rows = self.grams[chosen], self.places[chosen], self.rows[chosen]
-
-
-def _text_grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    places, rows = ngrams_within(words.offsets, size)
-    return ngram_hashes(words.hashes, size)[places], places, rows
-
-
-def _frequencies(docs: DataFrame, items: Items) -> np.ndarray:
-    """Number of texts that hold each distinct n-gram of the items."""
-    grams = np.unique(items.grams)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(grams), np.int64)
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                found, _, rows = _text_grams(words_of(part), items.size)
-                place = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
-                hit = grams[place] == found
-                pairs = np.unique(rows[hit] * len(grams) + place[hit])
-                total += np.bincount(pairs % len(grams), minlength=len(grams))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["gram", "texts"])
-
-    counts = docs.select("text").mapInArrow(count, "gram long, texts long").groupBy("gram").agg(F.sum("texts"))
-    result = np.zeros(len(grams), np.int64)
-    table = counts.toArrow()
-    result[table[0].to_numpy()] = table[1].to_numpy()
-    return result
-
 
 def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Smith-Waterman of each row of `items` with the same row of `passages`.
@@ -132,47 +96,61 @@ def _padded(values: np.ndarray, starts: np.ndarray, counts: np.ndarray, fill: in
     return table
 
 
+def _passages(words: Words, items: Items) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row, item, start and end of the passages around shared seeds, from about `BLOCK_SEEDS` seeds at a time."""
+    found, all_places, all_rows = _seeds(words.hashes, words.offsets)
+    all_first = np.searchsorted(items.grams, found)
+    shared = np.flatnonzero(items.grams[np.minimum(all_first, len(items.grams) - 1)] == found)
+    all_counts = np.searchsorted(items.grams, found[shared], side="right") - all_first[shared]
+    blocks = np.cumsum(all_counts) // BLOCK_SEEDS
+    for block in np.unique(blocks):
+        chosen = blocks == block
+        counts, seeds = all_counts[chosen], shared[chosen]
+        hits = ranges(all_first[seeds], counts)
+        rows, places = np.repeat(all_rows[seeds], counts), np.repeat(all_places[seeds], counts)
+        item = items.rows[hits]
+        # Where the item would begin; seeds of one passage agree in it up to the slack.
+        begin = places - (items.places[hits] - items.offsets[item])
+        lengths = np.diff(items.offsets)[item]
+        slack = lengths // 4 + 3
+        cell = begin // slack
+        order = np.lexsort((cell, item, rows))
+        rows, item, cell, lengths, slack = (values[order] for values in (rows, item, cell, lengths, slack))
+        fresh = np.ones(len(rows), bool)
+        fresh[1:] = (rows[1:] != rows[:-1]) | (item[1:] != item[:-1]) | (cell[1:] != cell[:-1])
+        rows, item, cell, lengths, slack = (values[fresh] for values in (rows, item, cell, lengths, slack))
+        start = np.maximum(cell * slack - slack, words.offsets[rows])
+        end = np.minimum((cell + 2) * slack + lengths, words.offsets[rows + 1])
+        by_size = np.argsort(lengths, kind="stable")
+        for number in range(0, len(by_size), 2048):
+            batch = by_size[number : number + 2048]
+            yield rows[batch], item[batch], start[batch], end[batch]
+
+
 def _matches(part: TextSlice, items: Items) -> Iterator[tuple]:
     """Best alignment of every item seeded in a text of the slice, where it scores high enough."""
     words = words_of(part)
-    found, places, rows = _text_grams(words, items.size)
-    first = np.searchsorted(items.grams, found)
-    counts = np.searchsorted(items.grams, found, side="right") - first
-    hits = ranges(first, counts)
-    rows, places = np.repeat(rows, counts), np.repeat(places, counts)
-    item = items.rows[hits]
-    lengths = np.diff(items.offsets)[item]
-    slack = lengths // 4 + 3
-    # Where the item would begin; seeds of one passage agree in it up to the slack.
-    begin = places - (items.places[hits] - items.offsets[item])
-    order = np.lexsort((begin, item, rows))
-    rows, item, begin, lengths, slack = (values[order] for values in (rows, item, begin, lengths, slack))
-    if not len(rows):
-        return
-    cell = begin // slack
-    fresh = np.ones(len(rows), bool)
-    fresh[1:] = (rows[1:] != rows[:-1]) | (item[1:] != item[:-1]) | (cell[1:] != cell[:-1])
-    rows, item, cell, lengths, slack = (values[fresh] for values in (rows, item, cell, lengths, slack))
-    start = np.maximum(cell * slack - slack, words.offsets[rows])
-    end = np.minimum((cell + 2) * slack + lengths, words.offsets[rows + 1])
-
     best: dict[tuple[int, int], tuple] = {}
-    by_size = np.argsort(lengths, kind="stable")
-    step = 2048
-    for batch in (by_size[number : number + step] for number in range(0, len(by_size), step)):
-        passages = _padded(words.hashes, start[batch], end[batch] - start[batch], 0)
-        wanted = _padded(items.words, items.offsets[item[batch]], lengths[batch], 1)
-        raw, last = align(passages, wanted)
-        score = np.minimum(raw / np.minimum(lengths[batch], FULL_WORDS), 1)
-        for place in np.flatnonzero(score >= MIN_SCORE):
-            spot = batch[place]
+    for rows, item, start, end in _passages(words, items):
+        lengths = np.diff(items.offsets)[item]
+        full = np.minimum(lengths, FULL_WORDS)
+        passages = _padded(words.hashes, start, end - start, 0)
+        wanted = _padded(items.words, items.offsets[item], lengths, 1)
+        # No alignment scores more than the item has words in the passage.
+        shared = sum((passages == column[:, None]).any(axis=1).astype(int) for column in wanted.T)
+        hopeful = np.flatnonzero(shared / full >= MIN_SCORE)
+        raw, last = align(passages[hopeful], wanted[hopeful])
+        scores = np.minimum(raw / full[hopeful], 1)
+        for place in np.flatnonzero(scores >= MIN_SCORE):
+            spot, score = hopeful[place], float(scores[place])
+            key = (int(rows[spot]), int(items.ids[item[spot]]))
+            if key in best and best[key][0] >= score:
+                continue
             final = start[spot] + last[place]
             # The same alignment from behind finds where the passage begins.
             passage = words.hashes[start[spot] : final + 1][::-1][None]
-            back = align(passage, wanted[place : place + 1, : lengths[spot]][:, ::-1])[1][0]
-            key = (int(rows[spot]), int(items.ids[item[spot]]))
-            if key not in best or best[key][0] < score[place]:
-                best[key] = (float(score[place]), words.starts[final - back], words.ends[final])
+            back = align(passage, wanted[spot : spot + 1, : lengths[spot]][:, ::-1])[1][0]
+            best[key] = (score, words.starts[final - back], words.ends[final])
     for (row, item_id), (value, begin_byte, end_byte) in best.items():
         text = part.data[part.offsets[row] : part.offsets[row + 1]]
         counted = (text & 0xC0) != 0x80
@@ -202,7 +180,6 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         queries = Items(table.sort_by([("item_id", "ascending")]))
         if not len(queries.grams):
             continue
-        queries.keep_seeds(_frequencies(docs, queries))
 
         def search(batches: Iterator[pa.RecordBatch], queries: Items = queries) -> Iterator[pa.RecordBatch]:
             for batch in batches:

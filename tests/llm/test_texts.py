@@ -161,6 +161,22 @@ def test_edited_benchmark_copies_are_found(spark, odd_docs):
     assert decontaminate.find_leaks(docs, frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("step", [3, 4, 5])
+def test_copies_with_every_nth_word_replaced_are_found(spark, step):
+    # Made-up items and copies.
+    rng = random.Random(step)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(4, 8))) for _ in range(3000)]
+    items = [(n, " ".join(rng.choices(words, k=rng.randint(15, 50)))) for n in range(60)]
+    copies = []
+    for number, text in items:
+        own = [f"new{n}" if n % step == step - 1 else word for n, word in enumerate(text.split())]
+        copies.append((number, " ".join([*rng.choices(words, k=50), *own, *rng.choices(words, k=50)])))
+    docs = spark.createDataFrame(copies, "doc_id long, text string")
+    frame = spark.createDataFrame(items, "item_id long, text string")
+    found = {(row["doc_id"], row["item_id"]) for row in decontaminate.find_leaks(docs, frame).collect()}
+    assert found == {(n, n) for n in range(60)}
+
+
 def test_alignment_matches_the_plain_recurrence():
     rng = np.random.default_rng(4)
     for _ in range(20):
