@@ -4,8 +4,9 @@ Every text gets counts of words, symbols, repeated lines and repeated phrases.
 Their ratios are summarised per language and source in quantile sketches,
 which merge, so a small group borrows the sketch of its language and a small
 language that of all texts. A text is rejected where a ratio lies far outside
-its group's usual range, judged by the distance between the median and an
-outer quantile, so a source with many symbols by nature keeps its texts.
+its group's usual range, judged by the distance between the lower quartile and
+the median, so a source with many symbols by nature keeps its texts. Bad texts
+lie above the median and hardly move either, up to nearly half of a group.
 """
 
 from __future__ import annotations
@@ -33,11 +34,11 @@ PHRASE_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MIN_GROUP = 200
-OUTER = 0.9
-REACH = 4.0
+LOWER = 0.25
+REACH = 10.0
 
-# Ratios that mark bad texts when high, with the least distance from the outer quantile that counts as far.
-HIGH = {"symbols_per_word": 0.1, "chars_per_word": 2.0, "duplicate_line_share": 0.4, "repeat_word_share": 0.2}
+# Ratios that mark bad texts when high, with the least distance from the median that counts as far.
+HIGH = {"symbols_per_word": 0.1, "chars_per_word": 2.5, "duplicate_line_share": 0.4, "repeat_word_share": 0.2}
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
@@ -129,9 +130,9 @@ def _limits(sketches: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     )
     limits = []
     for name, least in HIGH.items():
-        middle, outer = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.5, OUTER))
+        lower, middle = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (LOWER, 0.5))
         limits.append(
-            F.when(F.col("texts") >= MIN_GROUP, outer + F.greatest(REACH * (outer - middle), F.lit(least))).alias(
+            F.when(F.col("texts") >= MIN_GROUP, middle + F.greatest(REACH * (middle - lower), F.lit(least))).alias(
                 f"{prefix}_{name}"
             )
         )

@@ -71,6 +71,21 @@ def test_quality_counts_and_limits(spark, odd_docs):
     assert quality.filter_quality(odd_docs.limit(0)).count() == 0
 
 
+def test_sources_with_much_junk_do_not_raise_their_limits(spark):
+    # Made-up texts: three sources with 15 to 30 % of symbol junk, and one where half the words have a symbol by nature.
+    rows = []
+    for share in (15, 20, 30):
+        for n in range(400):
+            mark = "#$&*" if n % 100 < share else ""
+            rows.append((len(rows), " ".join(f"w{n}x{k}{mark[: 1 + n % 4]}" for k in range(40)), "en", f"junk{share}"))
+    rows += [
+        (5000 + n, " ".join(f"w{n}x{k}" + "#" * (k < 15 + n % 11) for k in range(40)), "en", "code") for n in range(400)
+    ]
+    judged = quality.filter_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    kept = {row["doc_id"] for row in judged.where("kept").collect()}
+    assert kept == {doc for doc, text, _, source in rows if source == "code" or "#" not in text}
+
+
 def test_url_rules_and_templates(spark):
     rules = [("allow", "org/"), ("block", "a.org/x")]
     rows = [(1, "http://A.org/x/1?q"), (2, "https://b.a.org/y#f"), (3, "no scheme"), (4, None), (5, "ftp://c.net")]
