@@ -38,7 +38,7 @@ LOWER = 0.25
 REACH = 10.0
 
 # Ratios that mark bad texts when high, with the least distance from the median that counts as far.
-HIGH = {"symbols_per_word": 0.1, "chars_per_word": 2.5, "duplicate_line_share": 0.4, "repeat_word_share": 0.2}
+HIGH = {"symbols_per_word": 0.1, "chars_per_word": 2.5, "duplicate_line_share": 0.3, "repeat_word_share": 0.15}
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 

@@ -86,6 +86,17 @@ def test_sources_with_much_junk_do_not_raise_their_limits(spark):
     assert kept == {doc for doc, text, _, source in rows if source == "code" or "#" not in text}
 
 
+def test_unusual_repetition_is_rejected_below_the_fixed_limit(spark):
+    # Made-up texts; 900 repeats 18 of 100 words, 901 repeats 6 of 17 lines.
+    phrase = " ".join(f"p{k}" for k in range(9))
+    lines = "\n".join(" ".join(f"l{n}x{k}" for k in range(6)) + "\nyes" * (n < 7) for n in range(10))
+    rows = [(n, " ".join(f"w{n}x{k}" for k in range(40)), "en", "a") for n in range(300)]
+    rows += [(900, f"{phrase} {' '.join(f'u{k}' for k in range(82))} {phrase}", "en", "a"), (901, lines, "en", "a")]
+    judged = quality.filter_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert judged.where("base_failed").count() == 0
+    assert {row["doc_id"] for row in judged.where("not kept").collect()} == {900, 901}
+
+
 def test_url_rules_and_templates(spark):
     rules = [("allow", "org/"), ("block", "a.org/x")]
     rows = [(1, "http://A.org/x/1?q"), (2, "https://b.a.org/y#f"), (3, "no scheme"), (4, None), (5, "ftp://c.net")]
