@@ -182,11 +182,11 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact links within units of one or two blocks of a group.
 
     Rows (part, first, second, block, doc_id, copies, text) come sorted by the
-    first three. Returns each text's number of linked texts, copies counted,
-    and a text that stands for its links.
+    first three; of rows with the same doc_id one counts. Returns each text's
+    number of linked texts, copies counted, and a text that stands for its links.
     """
     for (_, first, second), run in groupby(read_rows(batches), key=lambda row: row[:3]):
-        rows = list(run)
+        rows = list({row[4]: row for row in run}.values())
         batch = pa.RecordBatch.from_arrays([pa.array([row[6] for row in rows], pa.string())], ["text"])
         hashes, offsets = shingle_sets(next(text_slices(batch, "text", max_bytes=1 << 40)))
         blocks = np.array([row[3] for row in rows])
@@ -211,12 +211,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Two texts are linked from a Jaccard similarity of `THRESHOLD` on.
     `n_links` counts a text's linked texts, exact copies included; `class_id`
     is the least doc_id among the texts connected through links. Texts without
-    words, null texts among them, are linked to nothing. doc_id must be unique;
-    further columns are left out.
+    words, null texts among them, are linked to nothing. Rows that repeat a doc_id
+    are one document and have one row in the result. Texts without a doc_id are
+    linked to nothing and share a row without a class. Further columns are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = materialize(
-        docs.mapInArrow(_sign, "doc_id long, set_key long, signature binary, nodes array<long>"), "signatures"
+        docs.where("doc_id is not null")
+        .mapInArrow(_sign, "doc_id long, set_key long, signature binary, nodes array<long>")
+        .dropDuplicates(["doc_id"]),
+        "signatures",
     )
     sets = signed.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     named = materialize(signed.select("doc_id", "set_key").join(sets, "set_key"), "sets")
@@ -269,6 +273,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     return (
         docs.select("doc_id")
+        .distinct()
         .join(named.select("doc_id", "first").join(sets, "first"), "doc_id", "left")
         .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     )

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from custlens.llm import graph, ngram_join, suffix_dedup
 
 
@@ -105,6 +106,19 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert found[3]["class_id"] == 2 and found[1]["class_id"] == 1
 
 
+def test_repeated_and_missing_ids(spark):
+    texts = {n: " ".join(f"w{n}x{k}" for k in range(60)) for n in range(4)}
+    # Document 5 is a near copy of 1; 1 and 2 are repeated; two rows have no id.
+    rows = [(0, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[2]), (2, texts[2]), (5, texts[1] + " more")]
+    docs = spark.createDataFrame([*rows, (None, texts[3]), (None, texts[0])], "doc_id long, text string")
+    found = sorted(tuple(row) for row in ngram_join.near_duplicates(docs).where("doc_id is not null").collect())
+    assert found == [(0, 0, 0), (1, 1, 1), (2, 2, 0), (5, 1, 1)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((row["doc_id"] is None, row["doc_id"] or 0, row["text"]) for row in kept) == sorted(
+        [(False, n, texts[n]) for n in range(3)] + [(True, 0, texts[3]), (True, 0, texts[0])]
+    )
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     labels = {row["node"]: row["component"] for row in graph.components(links).collect()}
