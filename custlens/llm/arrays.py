@@ -10,7 +10,7 @@ ASCII and Latin-1 letters are compared without case.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -109,6 +109,11 @@ class Words:
     offsets: np.ndarray
 
 
+def fold_ascii(data: np.ndarray) -> np.ndarray:
+    """Lower-case ASCII letters."""
+    return _LOWER[data]
+
+
 def fold_case(data: np.ndarray) -> np.ndarray:
     """Lower-case ASCII and Latin-1 letters in UTF-8 bytes."""
     lower = _LOWER[data]
@@ -129,10 +134,10 @@ def word_spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
-def words_of(part: TextSlice) -> Words:
-    """Find and hash the words of a slice."""
+def words_of(part: TextSlice, fold: Callable[[np.ndarray], np.ndarray] = fold_case) -> Words:
+    """Find and hash the words of a slice, equal where `fold` makes them equal."""
     starts, ends = word_spans(_IS_WORD[part.data], part.offsets)
-    hashes = mix(span_hashes(prefix_hashes(fold_case(part.data)), starts, ends))
+    hashes = mix(span_hashes(prefix_hashes(fold(part.data)), starts, ends))
     return Words(hashes, starts, ends, np.searchsorted(starts, part.offsets))
 
 

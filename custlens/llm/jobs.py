@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.llm import chat, decontaminate, language, ngram_join, packing, quality, sharding, suffix_dedup, toxicity, urls
+from custlens.llm import (
+    chat,
+    decontaminate,
+    language,
+    mixing,
+    negatives,
+    ngram_join,
+    packing,
+    quality,
+    ranked_search,
+    sharding,
+    suffix_dedup,
+    toxicity,
+    urls,
+)
 
 SHARDS = [f"shard-{number:03d}" for number in range(256)]
 URL_RULES = [
@@ -109,3 +123,22 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats earlier documents, and a digest of what is left."""
     return suffix_dedup.repeat_report(read(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes from every document."""
+    mixed = mixing.mix(read(spark, tables_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "rest_words")
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every 50th embedding; every seventh label is moved to the next class first."""
+    vectors = read(spark, tables_dir, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    )
+    return negatives.mine(vectors, F.col("vec_id") % 50 == 0)
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by weighted terms."""
+    return ranked_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
