@@ -26,8 +26,8 @@ WINDOW = (50, 95)
 SCALE = 256
 
 # A task compares up to so many anchors with so many rows.
-BLOCK_ROWS = 1 << 16
-BLOCK_ANCHORS = 1 << 13
+BLOCK_ROWS = 1 << 14
+BLOCK_ANCHORS = 1 << 14
 # Dimensions read between two looks at the bounds.
 STRIDE = 16
 
@@ -143,8 +143,10 @@ def _scan_blocks(anchors: DataFrame, rows: DataFrame, anchor_blocks: int, row_bl
     def every(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    left = anchors.withColumn("a", block(anchor_blocks)).withColumn("b", every(row_blocks))
-    right = rows.withColumn("b", block(row_blocks)).withColumn("a", every(anchor_blocks))
+    # A fixed number of tasks: blocks are small in bytes, which Spark would merge them by, but take long to compare.
+    tasks = min(anchor_blocks * row_blocks, int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    left = anchors.withColumn("a", block(anchor_blocks)).withColumn("b", every(row_blocks)).repartition(tasks, "a", "b")
+    right = rows.withColumn("b", block(row_blocks)).withColumn("a", every(anchor_blocks)).repartition(tasks, "a", "b")
     return (
         left.groupBy("a", "b")
         .cogroup(right.groupBy("a", "b"))
