@@ -9,6 +9,7 @@ no sequence mixes documents.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,6 +38,9 @@ PIECES = pa.schema(
 # How a byte-level vocabulary splits text before it merges bytes.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+# White space that the split pattern could only match by going back over all of it.
+_LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{10000,}+(?!$)")
+
 
 def _byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in a byte-level vocabulary.
@@ -63,6 +67,17 @@ def load_encoding(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=specials)
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of a text.
+
+    Its last character apart, long white space ahead of a word is a piece of
+    its own, so the text can be encoded in parts that begin with that character.
+    """
+    cuts = [0, *(found.end() - 1 for found in _LONG_SPACE.finditer(text)), len(text)]
+    parts = [encoding.encode_to_numpy(text[a:b], allowed_special="all") for a, b in zip(cuts, cuts[1:], strict=False)]
+    return np.concatenate(parts)
+
+
 def piece_lengths(count: int, longest: int = MAX_TOKENS) -> list[int]:
     """Full pieces of `longest` (a power of two), then the set bits of what is left."""
     full, rest = divmod(count, longest)
@@ -91,7 +106,7 @@ def pack(docs: DataFrame, tokenizer_path: str, longest: int = MAX_TOKENS) -> Dat
 
         def pieces() -> Iterator[tuple]:
             for doc_id, text in read_rows(batches):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                ids = encode(encoding, text or "").astype("<u4").tobytes() + end
                 start = 0
                 for length in piece_lengths(len(ids) // 4, longest):
                     yield doc_id, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4

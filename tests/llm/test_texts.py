@@ -37,6 +37,16 @@ def test_packing_round_trip(odd_docs):
     assert len({row["sequence_id"] for row in pieces}) == len(pieces)
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\t ", "\u00a0", "\x1c"])
+def test_long_white_space_is_tokenized_as_a_whole(space):
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        encoding = packing.load_encoding(file.read())
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    gap = space * 1_200_000
+    for text in (f"a{gap}b", f"{gap}\nb{gap}", f"a{gap}\x1f \nb", gap[:10_001] + "é" + gap[:9_999] + "."):
+        assert packing.encode(encoding, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_chat_examples_hold_each_reply_once(spark):
     # Made-up turns, some of which imitate the marks of the format.
     turns = [
