@@ -128,11 +128,11 @@ FEATURE_DRIFT_REPORT_SQL = f"""
 WITH current AS (SELECT CASE WHEN loaded_at >= TIMESTAMP '{BASELINE_END}' THEN date_trunc('month', loaded_at)::DATE END AS month,
                         {", ".join(f"{_value_sql(c)} AS {c}" for c in FEATURES)}
                  FROM ({CURRENT_SHOPPERS_SQL}) WHERE loaded_at IS NOT NULL),
-v AS (UNPIVOT INCLUDE NULLS current ON {", ".join(FEATURES)} INTO NAME feature VALUE x),
+v AS (SELECT month, feature, x FROM current UNPIVOT INCLUDE NULLS (x FOR feature IN ({", ".join(FEATURES)}))),
 ranked AS (SELECT feature, x, row_number() OVER (PARTITION BY feature ORDER BY x) AS r, count(*) OVER (PARTITION BY feature) AS n
            FROM v WHERE month IS NULL AND x IS NOT NULL),
 cuts AS (SELECT feature, list(DISTINCT x) AS cuts FROM ranked, range(1, 10) AS t(j) WHERE r = (j * n + 9) // 10 GROUP BY feature),
-binned AS (SELECT month, feature, CASE WHEN x IS NULL THEN -1 ELSE len(list_filter(coalesce(cuts, []), c -> c < x)) END AS bin
+binned AS (SELECT month, feature, CASE WHEN x IS NULL THEN -1 ELSE len(list_filter(coalesce(cuts, []), lambda c: c < x)) END AS bin
            FROM v LEFT JOIN cuts USING (feature)),
 totals AS (SELECT month, feature, count(*) AS n FROM binned GROUP BY ALL),
 counts AS (SELECT month, feature, bin, count(*) AS n FROM binned GROUP BY ALL),
