@@ -2,11 +2,12 @@
 
 Texts with the same set of 5-grams are one node from the start. Every set has
 a MinHash signature cut into the trees of an LSH forest, where texts that
-share a prefix of a tree meet. Prefixes are shortened from full depth until two
-texts at the threshold meet in some tree with the target recall. Texts that
-meet are compared by signature with a few leaders of their trie node, never
-with each other, which gives groups of texts that may be similar. Within a
-group, exact set similarity decides every link, block by block.
+share a prefix of a tree meet. A tree's texts are joined into groups from the
+longest shared prefixes on. Prefixes are shortened while there is more than one
+group to join, down to the length at which two texts at the threshold meet in
+some tree with the target recall. Texts are compared by signature with a few
+leaders of other groups, never all with each other. Within a group, exact set
+similarity decides every link, block by block.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ BLOCK_CHARS = 8_000_000
 _MULTIPLIERS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def prefix_depth(threshold: float = THRESHOLD, recall: float = TARGET_RECALL) -> int:
+def shortest_prefix(threshold: float = THRESHOLD, recall: float = TARGET_RECALL) -> int:
     """The longest prefix at which two texts of similarity `threshold` still share a node with that recall."""
     depth = DEPTH
     while depth > 1 and 1 - (1 - threshold**depth) ** TREES < recall:
@@ -64,8 +65,8 @@ def shingle_sets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set key, signature (one byte per hash, two per node) and trie nodes of every text with words."""
-    depth = prefix_depth()
+    """Set key, signature (one byte per hash) and trie nodes of every text with words."""
+    depth = shortest_prefix()
     for batch in batches:
         for part in text_slices(batch, "text"):
             hashes, offsets = shingle_sets(part)
@@ -82,10 +83,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes = np.zeros((len(filled), TREES), np.uint64) + np.arange(TREES, dtype=np.uint64)
             for step in range(depth):
                 nodes = mix(nodes * np.uint64(31) + trees[:, :, step])
-            # The end of each node's hash tells, with the hashes on its path, which nodes two texts share.
-            signature = np.hstack(
-                [(least & np.uint64(255)).astype(np.uint8), nodes.astype("<u2").view(np.uint8).reshape(len(filled), -1)]
-            )
+            signature = (least & np.uint64(255)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.rows.column(0).take(pa.array(filled)),
@@ -97,73 +95,99 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _similar(signatures: np.ndarray, leader: np.ndarray) -> np.ndarray:
-    return (signatures[:, : TREES * DEPTH] == leader[: TREES * DEPTH]).mean(axis=1)
+class Node:
+    """Texts of one tree that share its shortest prefix, joined into groups of texts that may be similar.
 
+    Two texts are joined at an estimated similarity of `FAR`. A text that is
+    `NEAR` a leader never leads itself: whatever reaches the threshold with it
+    is at least `FAR` from the leader, since distances add up.
+    """
 
-def _met_before(signatures: np.ndarray, leader: np.ndarray, tree: int) -> np.ndarray:
-    """Whether texts share a trie node with the leader in a tree ahead of this one."""
-    hashes, ends = np.split(signatures == leader, [TREES * DEPTH], axis=1)
-    paths = hashes.reshape(-1, TREES, DEPTH)[:, :tree, : prefix_depth()].all(axis=2)
-    return (paths & ends.reshape(-1, TREES, 2)[:, :tree].all(axis=2)).any(axis=1)
+    NEAR = THRESHOLD - 0.1
+    FAR = NEAR - (1 - THRESHOLD) - 0.1
+
+    def __init__(self, names: np.ndarray, signatures: np.ndarray) -> None:
+        self.names, self.signatures = names, signatures
+        self.groups = np.arange(len(names))
+        self.leads = np.zeros(len(names), bool)
+        self.covered = np.zeros(len(names), bool)
+
+    def extend(self, more: Node) -> None:
+        """Take in further texts; texts that can't lead are not needed any more."""
+        kept = ~self.covered
+        for field in ("names", "signatures", "leads", "covered"):
+            setattr(self, field, np.concatenate([getattr(self, field)[kept], getattr(more, field)]))
+        self.groups = np.concatenate([self.groups[kept], more.groups + self.groups.max(initial=0) + 1])
+
+    def join(self, tree: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Join texts from the longest shared prefixes on; yields links between groups, fewer than there are texts."""
+        if len(self.names) == 2:
+            yield from self._join(np.arange(2))
+            return
+        paths = self.signatures[:, tree * DEPTH : (tree + 1) * DEPTH]
+        order = np.lexsort(paths.T[::-1])
+        differ = paths[order[1:]] != paths[order[:-1]]
+        shared = np.where(differ.any(axis=1), differ.argmax(axis=1), DEPTH)
+        # The least length is shared by the whole node.
+        for length in np.unique(shared)[::-1]:
+            if (self.groups == self.groups[0]).all():
+                return
+            begins = np.flatnonzero(np.concatenate([[True], shared < length]))
+            ends = np.append(begins[1:], len(order))
+            for begin, end in zip(begins[ends - begins > 1], ends[ends - begins > 1], strict=True):
+                yield from self._join(order[begin:end])
+
+    def _join(self, texts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for leader in texts[np.argsort(~self.leads[texts], kind="stable")]:
+            if self.covered[leader]:
+                continue
+            others = texts[self.groups[texts] != self.groups[leader]]
+            if not len(others):
+                # Most often all texts are one group by now.
+                if (self.groups[texts] == self.groups[leader]).all():
+                    return
+                continue
+            self.leads[leader] = True
+            alike = (self.signatures[others] == self.signatures[leader]).mean(axis=1)
+            self.covered[others[(alike >= self.NEAR) & ~self.leads[others]]] = True
+            close = others[alike >= self.FAR]
+            joined, first = np.unique(self.groups[close], return_index=True)
+            if len(joined):
+                yield self.names[close[first]], np.full(len(first), self.names[leader])
+                self.groups[np.isin(self.groups, joined)] = self.groups[leader]
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link texts of a trie node to its leaders; rows (node, text, signature, tree) come sorted by node.
-
-    A text joins a leader's group at an estimated similarity of `near` and is
-    linked to it from `far` on. Two texts above the threshold are then linked
-    through a leader: their distances to it differ by at most their own. For
-    the same reason a text and a leader that are at least `settled` alike are
-    already connected if they met in an earlier tree, and are not linked again.
-    """
-    near = THRESHOLD - 0.1
-    far = max(0.1, THRESHOLD + near - 1 - 0.1)
-    settled = 1 + far - near + 0.01
-    node, leaders, names = None, [], []
-
-    def links_to(number: int, rows: np.ndarray, likeness: np.ndarray) -> tuple[np.ndarray, int]:
-        rows, likeness = rows[likeness >= far], likeness[likeness >= far]
-        known = (likeness >= settled) & _met_before(signatures[rows], leaders[number], trees[rows[0]] if len(rows) else 0)
-        return texts[rows[~known]], names[number]
-
+    """Link the groups of each trie node; rows (node, text, signature, tree) come sorted by node."""
+    last, last_key = None, None
     for batch in batches:
-        nodes = batch.column(0).to_numpy()
-        texts = batch.column(1).to_numpy()
-        trees = batch.column(3).to_numpy()
-        links: list[tuple[np.ndarray, int]] = []
-        if not len(nodes):
+        if not batch.num_rows:
             continue
-        begins = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]]))
-        ends = np.append(begins[1:], len(nodes))
-        signatures = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(len(nodes), -1)
-        # A lone text needs no comparison unless its node may continue in the next batch.
-        for begin, end in zip(begins, ends, strict=True):
-            if nodes[begin] != node:
-                node, leaders, names = nodes[begin], [], []
-                if end - begin == 1 and end < len(nodes):
-                    continue
-            rest = np.arange(begin, end)
-            number = 0
-            while len(rest):
-                if number == len(leaders):
-                    leaders.append(signatures[rest[0]].copy())
-                    names.append(int(texts[rest[0]]))
-                    rest = rest[1:]
-                likeness = _similar(signatures[rest], leaders[number])
-                links.append(links_to(number, rest, likeness))
-                # Texts near a leader never lead, but later leaders may still link to them.
-                taken = likeness >= near
-                if taken.any() and number + 1 < len(leaders):
-                    for other in range(number + 1, len(leaders)):
-                        links.append(links_to(other, rest[taken], _similar(signatures[rest[taken]], leaders[other])))
-                rest = rest[~taken]
-                number += 1
-        a = np.concatenate([found for found, _ in links] or [np.zeros(0, np.int64)])
-        b = np.repeat([name for _, name in links], [len(found) for found, _ in links]).astype(np.int64)
+        keys, texts, trees = (batch.column(place).to_numpy() for place in (0, 1, 3))
+        signatures = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(len(keys), -1)
+        begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        ends = np.append(begins[1:], len(keys))
+        links = []
+        # A lone text needs no comparison unless its node may go on in the next batch.
+        busy = (ends - begins > 1) | (begins == 0) | (ends == len(keys))
+        for begin, end in zip(begins[busy], ends[busy], strict=True):
+            node = Node(texts[begin:end], signatures[begin:end])
+            if last is not None and keys[begin] == last_key:
+                last.extend(node)
+                node = last
+            if len(node.names) > 1:
+                links += node.join(trees[begin])
+            last, last_key = node, keys[begin]
+        a, b = (np.concatenate([np.zeros(0, np.int64), *(link[side] for link in links)]) for side in (0, 1))
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
+def _fewer(links: DataFrame) -> DataFrame:
+    """Links with the same components but about one per text: each text keeps its least leader, which its others join."""
+    found = links.groupBy("a").agg(F.min("b").alias("least"), F.collect_set("b").alias("leaders"))
+    return found.select(F.col("least").alias("b"), F.explode(F.array_append("leaders", F.col("a"))).alias("a")).where("a != b")
+
+
 def _linked(left: np.ndarray, offsets: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
     """For each set in turn, the sets (itself included) whose exact similarity reaches the threshold."""
     sizes = np.diff(offsets)
@@ -229,7 +253,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = signed.join(leading, "doc_id").select(F.posexplode("nodes").alias("tree", "node"), "doc_id", "signature")
     nodes = nodes.select("node", "doc_id", "signature", "tree")
     met = nodes.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_meet, "a long, b long")
-    groups = components(met).withColumnRenamed("node", "doc_id")
+    groups = components(_fewer(met)).withColumnRenamed("node", "doc_id")
 
     members = docs.join(groups.join(leading, "doc_id"), "doc_id")
     sizes = (

@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -113,10 +115,30 @@ def test_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([*rows, (None, texts[3]), (None, texts[0])], "doc_id long, text string")
     found = sorted(tuple(row) for row in ngram_join.near_duplicates(docs).where("doc_id is not null").collect())
     assert found == [(0, 0, 0), (1, 1, 1), (2, 2, 0), (5, 1, 1)]
-    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
-    assert sorted((row["doc_id"] is None, row["doc_id"] or 0, row["text"]) for row in kept) == sorted(
-        [(False, n, texts[n]) for n in range(3)] + [(True, 0, texts[3]), (True, 0, texts[0])]
-    )
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.union(spark.createDataFrame([(2, texts[3])], docs.schema)), "")
+    assert sorted(tuple(row) for row in kept.collect()) == [(n, texts[n]) for n in range(3)] + [(2, texts[3])]
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.where("doc_id is null"), "").count() == 2
+
+
+def test_links_between_groups_grow_with_the_texts():
+    # Texts made from one page by changing every tenth word: about half as alike as copies must be.
+    def groups_and_links(count):
+        rng = random.Random(8)
+        words = [f"w{rng.randrange(9000)}" for _ in range(300)]
+        texts = pa.array([edited(rng, words, 10) for _ in range(count)])
+        signed = next(ngram_join._sign([pa.RecordBatch.from_arrays([pa.array(range(count)), texts], ["doc_id", "text"])]))
+        nodes = defaultdict(list)
+        for name, signature, own in zip(*(signed.column(c).to_pylist() for c in (0, 2, 3)), strict=True):
+            for tree, node in enumerate(own):
+                nodes[node].append((node, name, signature, tree))
+        rows = [row for node in sorted(nodes) for row in nodes[node]]
+        table = pa.table(dict(zip("abcd", zip(*rows, strict=True), strict=True)))
+        links = list(ngram_join._meet(table.to_batches(max_chunksize=257)))
+        return sum(batch.num_rows for batch in links), len(rows)
+
+    small, large = groups_and_links(400), groups_and_links(800)
+    assert small[0] < small[1] and large[0] < large[1]
+    assert large[0] < 2.5 * small[0]
 
 
 def test_components_of_a_long_path(spark):
