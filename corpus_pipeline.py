@@ -21,14 +21,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return toxicity.drop_toxic(docs, jobs.toxicity_model(spark, docs, tables_dir), jobs.TOXIC_SCORE)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a key of their id and text in place of the id, which rows may share or lack."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", F.col("doc_id").alias("own_id"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates.
+    """Keep one document of each group of near duplicates, the one with the least id.
 
-    Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
+    A document without an id stays only where its group has no other. Of rows
+    equal in id and text one stays.
     """
-    kept = ngram_join.near_duplicates(docs).where("class_id = doc_id").select("doc_id")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    classes = ngram_join.near_duplicates(keyed(docs))
+    order = F.struct(F.col("own_id").isNull(), "own_id", "doc_id")
+    kept = keyed(docs).join(classes, "doc_id").groupBy("class_id").agg(F.min(order).alias("first"))
+    kept = kept.select(F.col("first.doc_id").alias("kept_key"))
+    key = F.xxhash64("doc_id", "text")
+    return docs.join(kept, key == F.col("kept_key")).dropDuplicates(["kept_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,8 +48,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item, verbatim or edited."""
-    leaks = decontaminate.find_leaks(docs, jobs.read(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    leaks = decontaminate.find_leaks(keyed(docs), jobs.read(spark, tables_dir, "benchmark"))
+    leaked = leaks.select(F.col("doc_id").alias("leaked_key")).distinct()
+    return docs.join(leaked, F.xxhash64("doc_id", "text") == F.col("leaked_key"), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
