@@ -6,11 +6,9 @@ here assemble features, fit, read a fitted tree's nodes (at most 2^(depth+1)
 of them) and score a forest by majority vote of its trees.
 """
 
+import json
 import re
-from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -18,6 +16,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,60 +61,10 @@ def tree_predict(model, assembled: DataFrame, output: str = "prediction") -> Dat
     return scored.withColumn(output, F.col("_p").cast("int")).drop("_p")
 
 
-@dataclass
-class TreeArrays:
-    """A fitted tree as flat node arrays; feature is -1 at leaves."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    prediction: np.ndarray
-    depth: int
-
-
-_IF = re.compile(r"^If \(feature (\d+) <= (\S+)\)$")
-_PREDICT = re.compile(r"^Predict: (\S+)$")
-
-
-def forest_arrays(model: RandomForestClassificationModel) -> list[TreeArrays]:
-    """Node arrays of every tree, read from the model's description in one call.
-
-    Each tree is at most 2^(depth+1) - 1 nodes, so the result is bounded by the
-    model, not by the data.
-    """
-    lines = [ln.strip() for ln in model.toDebugString.splitlines()]
-    out, i = [], 0
-    while i < len(lines):
-        if lines[i].startswith("Tree "):
-            nodes: list = []
-
-            def build(pos, depth):
-                m = _IF.match(lines[pos])
-                me = len(nodes)
-                if m is None:
-                    nodes.append([-1, 0.0, -1, -1, float(_PREDICT.match(lines[pos]).group(1)), depth])
-                    return pos + 1
-                nodes.append([int(m.group(1)), float(m.group(2)), -1, -1, 0.0, depth])
-                nodes[me][2] = len(nodes)
-                pos = build(pos + 1, depth + 1)
-                if not lines[pos].startswith("Else"):
-                    raise ValueError(f"unexpected tree line: {lines[pos]}")
-                nodes[me][3] = len(nodes)
-                return build(pos + 1, depth + 1)
-
-            i = build(i + 1, 0)
-            cols = list(zip(*nodes))
-            out.append(
-                TreeArrays(
-                    np.array(cols[0], dtype=np.int64), np.array(cols[1], dtype=np.float64),
-                    np.array(cols[2], dtype=np.int64), np.array(cols[3], dtype=np.int64),
-                    np.array(cols[4], dtype=np.float64).astype(np.int64), int(max(cols[5])),
-                )
-            )
-        else:
-            i += 1
-    return out
+def leaf_classes(model: RandomForestClassificationModel) -> list[list[int]]:
+    """Class that each leaf of each tree predicts, leaves from left to right as MLlib numbers them."""
+    trees = re.split(r"^\s*Tree \d+ ", model.toDebugString, flags=re.MULTILINE)[1:]
+    return [[int(float(leaf)) for leaf in re.findall(r"Predict: (\S+)", tree)] for tree in trees]
 
 
 def forest_votes(
@@ -123,35 +72,28 @@ def forest_votes(
 ) -> DataFrame:
     """Majority vote of the forest's trees (smallest class on ties) and its share of votes.
 
-    `features` are the columns the forest was fitted on, in vector order.
-    Each tree casts one vote for the class it predicts (values <= threshold
-    go left, as in MLlib); `vote_share` is the winning class's votes over the
-    number of trees. The trees travel with the function as small node arrays
-    and rows are scored in Arrow batches with vectorized numpy.
+    `features` are the columns the forest was fitted on, in vector order; they
+    are assembled unless `df` has their vector already. MLlib finds the leaf
+    that a row reaches in each tree. The leaf's class, looked up in a constant
+    array, is the tree's vote; `vote_share` is the winning class's votes over
+    the number of trees.
     """
-    features = list(features)
-    forest = [(t.feature, t.threshold, t.left, t.right, t.prediction, t.depth) for t in forest_arrays(model)]
-    num_classes, n_trees = model.numClasses, len(forest)
-
-    def votes(*cols: pd.Series) -> pd.DataFrame:
-        x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
-        rows = np.arange(len(x))
-        counts = np.zeros((len(x), num_classes), dtype=np.int64)
-        for feature, threshold, left, right, prediction, depth in forest:
-            node = np.zeros(len(x), dtype=np.int64)
-            for _ in range(depth):
-                f = feature[node]
-                go_left = x[rows, np.maximum(f, 0)] <= threshold[node]
-                node = np.where(f >= 0, np.where(go_left, left[node], right[node]), node)
-            counts[rows, prediction[node]] += 1
-        return pd.DataFrame({"prediction": counts.argmax(axis=1).astype(np.int32),
-                             "vote_share": counts.max(axis=1) / float(n_trees)})
-
-    udf = F.pandas_udf(votes, "prediction int, vote_share double")
-    scored = df.withColumn("_votes", udf(*[F.col(f).cast("double") for f in features]))
-    return scored.withColumn(output, F.col("_votes.prediction")).withColumn(
-        "vote_share", F.col("_votes.vote_share")
-    ).drop("_votes")
+    assembled = df if FEATURES in df.columns else assemble(df, features)
+    unused = {model.getParam(name): "" for name in ("predictionCol", "rawPredictionCol", "probabilityCol")}
+    scored = model.copy({**unused, model.leafCol: "_leaves"}).transform(assembled)
+    classes = leaf_classes(model)
+    table = F.from_json(F.lit(json.dumps(classes)), "array<array<int>>")
+    leaves = vector_to_array("_leaves")
+    votes = F.array(*[F.get(F.get(table, F.lit(tree)), F.get(leaves, F.lit(tree)).cast("int")) for tree in range(len(classes))])
+    counts = [
+        F.struct((len(classes) - F.size(F.array_remove("_votes", c))).alias("votes"), F.lit(-c).alias("class"))
+        for c in range(model.numClasses)
+    ]
+    best = F.greatest(*counts)
+    voted = scored.withColumn("_votes", votes).withColumn("_best", best)
+    return voted.withColumns({output: -F.col("_best.class"), "vote_share": F.col("_best.votes") / len(classes)}).drop(
+        "_leaves", "_votes", "_best", *({FEATURES} - set(df.columns))
+    )
 
 
 def tree_nodes(model: DecisionTreeClassificationModel, features, spark: SparkSession) -> DataFrame:
