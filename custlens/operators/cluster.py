@@ -34,7 +34,15 @@ def _unpivot(names, value=lambda c: F.col(c), name_col="feature", value_col="val
 
 
 def silhouette_scores(df: DataFrame, features, cluster: str = "cluster", by=()) -> DataFrame:
-    """Per group of `by`: n_clusters and the mean silhouette (null with fewer than two clusters).
+    """Per group of `by`: n_clusters and the mean silhouette (null with fewer than two clusters)."""
+    return clustering_scores(df, features, cluster, by).select(*by, "n_clusters", "silhouette")
+
+
+def clustering_scores(df: DataFrame, features, cluster: str = "cluster", by=()) -> DataFrame:
+    """Per group of `by`: n_clusters, smallest_cluster (rows), cost and the mean silhouette.
+
+    `cost` sums the squared distances of all rows to the mean of their own
+    cluster. The silhouette is null with fewer than two clusters.
 
     For row x in cluster A: a = mean distance to A's other rows, b = smallest
     mean distance to another cluster's rows, s = (b - a) / max(a, b), with
@@ -55,6 +63,8 @@ def silhouette_scores(df: DataFrame, features, cluster: str = "cluster", by=())
     packed = stats.groupBy(*keys).agg(
         F.collect_list(F.struct(F.col("_c").alias("c"), "n", "avg_sq", "mean")).alias("_stats"),
         F.count(F.lit(1)).alias("n_clusters"),
+        F.min("n").alias("smallest_cluster"),
+        F.sum(F.col("n") * F.greatest(F.col("avg_sq") - _dot(F.col("mean"), F.col("mean")), F.lit(0.0))).alias("cost"),
     )
     # One row per clustering holding k clusters of d means: gathered under a
     # bound on the total number of clusters, then broadcast to the rows.
@@ -70,7 +80,8 @@ def silhouette_scores(df: DataFrame, features, cluster: str = "cluster", by=())
             (F.col("_sq") + s["avg_sq"] - 2 * _dot(F.col("_x"), s["mean"])).alias("d"),
         ),
     )
-    scored = joined.select(*keys, "n_clusters", dist.alias("_d"), "_c")
+    totals = ["n_clusters", "smallest_cluster", "cost"]
+    scored = joined.select(*keys, *totals, dist.alias("_d"), "_c")
     own = F.element_at(F.filter(F.col("_d"), lambda e: e["c"] == F.col("_c")), 1)
     a = own["d"] * own["n"] / (own["n"] - 1)
     b = F.array_min(F.transform(F.filter(F.col("_d"), lambda e: e["c"] != F.col("_c")), lambda e: e["d"]))
@@ -80,9 +91,9 @@ def silhouette_scores(df: DataFrame, features, cluster: str = "cluster", by=())
         .otherwise((b - a) / F.greatest(a, b))
     )
     out = scored.withColumn("_s", s).groupBy(*keys).agg(
-        F.max("n_clusters").cast("bigint").alias("n_clusters"), F.avg("_s").alias("_mean")
+        *[F.max(total).alias(total) for total in totals], F.avg("_s").alias("_mean")
     )
-    out = out.select(*keys, "n_clusters", F.when(F.col("n_clusters") >= 2, F.col("_mean")).cast("double").alias("silhouette"))
+    out = out.select(*keys, *totals, F.when(F.col("n_clusters") >= 2, F.col("_mean")).cast("double").alias("silhouette"))
     return out.drop("_all") if not by else out
 
 

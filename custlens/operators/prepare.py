@@ -297,19 +297,29 @@ def _removed(stats: PreparationStats) -> Column:
 
 
 def apply_preparation(
-    records: DataFrame, stats: PreparationStats, lookups: dict, key: str = "id", task: str = "classification"
+    records: DataFrame,
+    stats: PreparationStats,
+    lookups: dict,
+    key: str = "id",
+    task: str = "classification",
+    keep_outliers: bool = False,
+    carry=(),
 ) -> DataFrame:
     """Fill, encode, remove rows outside the fitted bounds and bin, with fitted statistics only.
 
-    Returns `key` plus the classification features and the income label, or the
-    clustering features (income class among them) when task is "clustering".
+    Returns `key`, the columns named in `carry` unchanged, and the
+    classification features and the income label, or the clustering features
+    (income class among them) when task is "clustering". With `keep_outliers`
+    every row stays; values beyond the fitted range land in the outer bins.
     """
-    filled = fill_and_encode(records, stats, lookups).where(~_removed(stats))
+    filled = fill_and_encode(records, stats, lookups)
+    if not keep_outliers:
+        filled = filled.where(~_removed(stats))
     binned = filled.withColumn(
         "year_birth_bin", cuts_below(F.col("year_birth"), stats.cuts.get("year_birth", []))
     ).withColumn("income", cuts_below(F.col("income"), stats.cuts.get("income", [])))
     columns = CLASSIFICATION_FEATURES + ["income"] if task == "classification" else CLUSTERING_FEATURES
-    return binned.select(F.col(key), *[F.col(c).cast("int").alias(c) for c in columns])
+    return binned.select(key, *carry, *[F.col(c).cast("int").alias(c) for c in columns])
 
 
 # ------------------------------------------------------ generic table steps

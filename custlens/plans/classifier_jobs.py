@@ -134,7 +134,7 @@ def tune(family: Family, data: DataFrame) -> list[dict]:
     else:
         cached = data.persist()
         try:
-            found = cross_validate(cached, LABEL, "fold", family.grid, family.fit, family.predict, TUNING_PARALLELISM)
+            found = cross_validate(cached, trees.LABEL, "fold", family.grid, family.fit, family.predict, TUNING_PARALLELISM)
             scores = [(r["candidate"], r["fold"], r["accuracy"]) for r in found.collect()]
         finally:
             cached.unpersist()

@@ -7,6 +7,7 @@ written to a machine-local temporary folder.
 """
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,3 +74,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_directory(spark: SparkSession, path: str) -> bool:
     p, fs = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def new_version(folder: str) -> str:
+    """Where to write the next version of outputs that belong together; readers don't see it yet."""
+    return f"{folder}/versions/{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
+def publish_version(spark: SparkSession, version: str) -> None:
+    """Make a completely written version the latest one.
+
+    Its name appears in the folder of published versions in one step, so a
+    reader finds either all outputs of a version or those of the one before.
+    """
+    folder, name = version.split("/versions/")
+    p, fs = _fs_path(spark, f"{folder}/published/{name}")
+    fs.create(p, True).close()
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The last version published in a folder, or None."""
+    p, fs = _fs_path(spark, f"{folder}/published")
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return f"{folder}/versions/{max(names)}" if names else None
