@@ -1,11 +1,13 @@
 """Find training texts that contain test items, verbatim or edited.
 
 Every three words of a test item that follow one another, or of which the
-third comes one word late, are a seed. Where a text holds a seed, the item is
-aligned with the passage around it (Smith-Waterman over words), which forgives
-replaced, missing and added words. No seed is left out for being frequent. A
-copy that scores `MIN_SCORE` and only replaces words keeps at least 60 % of
-them, too many to avoid every seed in an item of 11 to `FULL_WORDS` words.
+third comes one word late, are a seed. Where a text holds a seed that is rare
+in the corpus, the item is aligned with the passage around it (Smith-Waterman
+over words), which forgives replaced, missing and added words. A seed that is
+much more frequent than the item's others, such as a common phrase, counts only
+where a second seed of the item lies at the same distance. A copy that scores
+`MIN_SCORE` and only replaces words keeps at least 60 % of them, too many to
+avoid every seed in an item of 11 to `FULL_WORDS` words.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ MIN_SCORE = 0.4
 FULL_WORDS = 50
 BLOCK_CHARS = 8_000_000
 BLOCK_SEEDS = 1 << 20
+# A seed is frequent from so many times the median count of its item's seeds on.
+FREQUENT = 8
 
 _MATCH, _MISMATCH, _GAP = 1.0, 0.5, 0.5
 
@@ -65,6 +69,25 @@ class Items:
         grams, places, rows = _seeds(self.words, self.offsets)
         order = np.argsort(grams, kind="stable")
         self.grams, self.places, self.rows = grams[order], places[order], rows[order]
+        self.frequent = np.zeros(len(grams), bool)
+
+    def count(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Places in `grams` of the seeds that texts hold, each at its first place there, and how often they do."""
+        found = _seeds(words.hashes, words.offsets)[0]
+        places = np.searchsorted(self.grams, found)
+        shared = self.grams[np.minimum(places, len(self.grams) - 1)] == found
+        return np.unique(places[shared], return_counts=True)
+
+    def weigh(self, places: np.ndarray, counts: np.ndarray) -> None:
+        """Mark the frequent seeds by their counts in all texts."""
+        by_gram = np.zeros(len(self.grams), np.int64)
+        by_gram[places] = counts
+        by_gram = by_gram[np.searchsorted(self.grams, self.grams)]
+        order = np.lexsort((by_gram, self.rows))
+        items, begins, sizes = np.unique(self.rows[order], return_index=True, return_counts=True)
+        usual = np.zeros(len(self.offsets) - 1)
+        usual[items] = by_gram[order][begins + (sizes - 1) // 2]
+        self.frequent = by_gram > FREQUENT * np.maximum(usual[self.rows], 1)
 
 
 def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +124,9 @@ def _passages(words: Words, items: Items) -> Iterator[tuple[np.ndarray, ...]]:
     found, all_places, all_rows = _seeds(words.hashes, words.offsets)
     all_first = np.searchsorted(items.grams, found)
     shared = np.flatnonzero(items.grams[np.minimum(all_first, len(items.grams) - 1)] == found)
+    shared = shared[np.argsort(all_places[shared], kind="stable")]
     all_counts = np.searchsorted(items.grams, found[shared], side="right") - all_first[shared]
+    longest = int(np.diff(items.offsets).max(initial=0))
     blocks = np.cumsum(all_counts) // BLOCK_SEEDS
     for block in np.unique(blocks):
         chosen = blocks == block
@@ -114,11 +139,18 @@ def _passages(words: Words, items: Items) -> Iterator[tuple[np.ndarray, ...]]:
         lengths = np.diff(items.offsets)[item]
         slack = lengths // 4 + 3
         cell = begin // slack
+        # A partner of a seed near the block's ends may lie outside it.
+        sure = ~items.frequent[hits] | (places < places[0] + longest) | (places > places[-1] - longest)
         order = np.lexsort((cell, item, rows))
         rows, item, cell, lengths, slack = (values[order] for values in (rows, item, cell, lengths, slack))
         fresh = np.ones(len(rows), bool)
         fresh[1:] = (rows[1:] != rows[:-1]) | (item[1:] != item[:-1]) | (cell[1:] != cell[:-1])
+        begins = np.flatnonzero(fresh)
+        seeded = np.logical_or.reduceat(sure[order], begins) | (np.diff(np.append(begins, len(rows))) > 1)
+        fresh[begins[~seeded]] = False
         rows, item, cell, lengths, slack = (values[fresh] for values in (rows, item, cell, lengths, slack))
+        if not len(rows):
+            continue
         start = np.maximum(cell * slack - slack, words.offsets[rows])
         end = np.minimum((cell + 2) * slack + lengths, words.offsets[rows + 1])
         by_size = np.argsort(lengths, kind="stable")
@@ -164,7 +196,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     `score` is the alignment's share of the item's words (of `FULL_WORDS` for
     longer items), from `MIN_SCORE` to 1; start and end are the passage's
     character offsets. Items are taken in blocks of about `BLOCK_CHARS`
-    characters, each against all texts, so any number of items works. Null,
+    characters, each against all texts (read once to count the items' seeds and
+    once to align), so any number of items works. Null,
     empty and shorter than `SEED_WORDS` items and texts match nothing. Repeated
     rows give repeated pairs; further columns are left out.
     """
@@ -181,6 +214,14 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         if not len(queries.grams):
             continue
 
+        def count(batches: Iterator[pa.RecordBatch], queries: Items = queries) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in text_slices(batch, "text"):
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, queries.count(words_of(part)))), ["seed", "n"])
+
+        counted = docs.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
+        queries.weigh(counted["seed"].to_numpy(), counted["n"].to_numpy())
+
         def search(batches: Iterator[pa.RecordBatch], queries: Items = queries) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in text_slices(batch, "text"):

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from custlens.llm import chat, decontaminate, language, packing, quality, sharding, toxicity, urls
+from custlens.llm.arrays import text_slices, words_of
 
 ODD_TEXTS = [None, "", " ", "\n\n", "é", "word", "a  b \n c", "x" * 5000, "<|endoftext|> 's 12 ½\t🙂"]
 
@@ -213,6 +214,32 @@ def test_copies_with_every_nth_word_replaced_are_found(spark, step):
     assert found == {(n, n) for n in range(60)}
 
 
+def test_common_phrases_start_no_alignment_alone(spark):
+    # Made-up texts and items that share one phrase; text 0 also holds an edited copy of item 0.
+    rng = random.Random(12)
+
+    def filled(count):
+        return [f"w{rng.randrange(100_000)}" for _ in range(count)]
+
+    items = [(n, " ".join([*filled(12), "as a matter of fact", *filled(12)])) for n in range(60)]
+    copied = items[0][1].split()
+    copied[3:24:7] = ["edit"] * 3
+    texts = [(0, " ".join([*filled(30), *copied, *filled(30)]))]
+    texts += [(n, " ".join([*filled(30), "as a matter", *filled(30)])) for n in range(1, 200)]
+    schema = pa.schema([("item_id", pa.int64()), ("text", pa.string())])
+    queries = decontaminate.Items(pa.table([list(column) for column in zip(*items, strict=True)], schema=schema))
+    part = next(text_slices(pa.record_batch([list(column) for column in zip(*texts, strict=True)], schema=schema), "text"))
+    words = words_of(part)
+    before = sum(len(found[0]) for found in decontaminate._passages(words, queries))
+    queries.weigh(*queries.count(words))
+    after = sum(len(found[0]) for found in decontaminate._passages(words, queries))
+    assert before > 199 * 60 and queries.frequent.any()
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    frame = spark.createDataFrame(items, "item_id long, text string")
+    assert after < before / 2
+    assert [tuple(row)[:2] for row in decontaminate.find_leaks(docs, frame).collect()] == [(0, 0)]
+
+
 def test_alignment_matches_the_plain_recurrence():
     rng = np.random.default_rng(4)
     for _ in range(20):
