@@ -50,14 +50,22 @@ CURRENT_SHOPPERS_SQL = (
 _FOLD_SQL = "lower(trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || chr(160)))"
 
 
-def read_current(spark: SparkSession, tables_dir: str, materialized: bool = False) -> DataFrame:
-    """Current shopper records.
+def read_current(
+    spark: SparkSession, tables_dir: str, materialized: bool = False, up_to: str | None = None
+) -> DataFrame:
+    """Current shopper records; with `up_to`, only id, load time and the columns up to that one.
+
+    Ties between records are broken by the columns in order, so leaving out the
+    last ones changes no value of the others, and far less is read and shuffled.
 
     Reducing the feed to current records is a shuffle of the whole feed; jobs
     that read the result more than once pass `materialized` to write it once
     to the shared folder and reread it.
     """
-    current = latest_per_key(read_table(spark, tables_dir, "shoppers"))
+    feed = read_table(spark, tables_dir, "shoppers")
+    if up_to is not None:
+        feed = feed.select(*SHOPPER_COLUMNS[: SHOPPER_COLUMNS.index(up_to) + 1], "loaded_at")
+    current = latest_per_key(feed)
     return materialize(current) if materialized else current
 
 
@@ -124,7 +132,7 @@ FROM shoppers"""
 
 def income_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten equal-width bins of current present incomes, empty bins included."""
-    return histogram(read_current(spark, tables_dir, materialized=True), "income", bins=10)
+    return histogram(read_current(spark, tables_dir, materialized=True, up_to="income"), "income", bins=10)
 
 
 INCOME_HISTOGRAM_SQL = f"""
@@ -160,7 +168,7 @@ def _flags(current: DataFrame, quarts: dict) -> DataFrame:
 
 def shopper_iqr_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outlier (beyond 3 IQR, not extreme) and extreme (beyond 6 IQR) flags on income or year of birth."""
-    current = read_current(spark, tables_dir, materialized=True)
+    current = read_current(spark, tables_dir, materialized=True, up_to="income")
     return _flags(current, quartiles(current, ["income", "year_birth"]))
 
 
@@ -185,7 +193,7 @@ SELECT id, (io AND NOT ie) OR (yo AND NOT ye) AS outlier, ie OR ye AS extreme FR
 
 def remove_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current records with neither flag: id, income and year of birth unchanged."""
-    current = read_current(spark, tables_dir, materialized=True)
+    current = read_current(spark, tables_dir, materialized=True, up_to="income")
     outlier, extreme = iqr_flags(current, ["income", "year_birth"], quartiles(current, ["income", "year_birth"]))
     return current.where(~(outlier | extreme)).select("id", "income", "year_birth")
 
@@ -219,7 +227,7 @@ def category_lookups(spark: SparkSession, tables_dir: str, attributes=("educatio
 
 def impute_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean-filled income and year of birth, mode-filled canonical education and marital status."""
-    current = read_current(spark, tables_dir, materialized=True)
+    current = read_current(spark, tables_dir, materialized=True, up_to="income")
     lookups = category_lookups(spark, tables_dir)
     means = current.agg(
         F.avg(present(F.col("income"))).alias("income"), F.avg(F.col("year_birth").cast("double")).alias("year_birth")
@@ -278,7 +286,7 @@ DROP_LOW_ENTROPY_COLUMNS_SQL = f"SELECT column_name, entropy, entropy < 0.1 AS d
 
 def discretize_equal_width(spark: SparkSession, tables_dir: str, bins: int = 3) -> DataFrame:
     """Income bin of each current shopper: `bins` equal-width bins between min and max."""
-    current = read_current(spark, tables_dir, materialized=True)
+    current = read_current(spark, tables_dir, materialized=True, up_to="income")
     lo, hi = value_range(current, "income")
     cuts = [] if lo is None else equal_width_cuts(float(lo), float(hi), bins)
     return current.select("id", "income", cuts_below(F.col("income"), cuts).alias("bin"))
@@ -295,7 +303,7 @@ FROM cur, r
 
 def discretize_equal_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Income bin of each current shopper, cut at the exact 1/3 and 2/3 continuous quantiles."""
-    current = read_current(spark, tables_dir, materialized=True)
+    current = read_current(spark, tables_dir, materialized=True, up_to="income")
     q = continuous_quantiles(current, "income", [1 / 3, 2 / 3])
     cuts = [q[(None, 1 / 3)], q[(None, 2 / 3)]]
     cuts = [] if cuts[0] is None else cuts
@@ -314,7 +322,7 @@ FROM cur, r
 def ordinal_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Education rank of each current shopper from the category order table; null if unmatched."""
     lookup = category_lookups(spark, tables_dir, ("education",))["education"]
-    return read_current(spark, tables_dir).select("id", encode_category(F.col("education"), lookup).alias("education_code"))
+    return read_current(spark, tables_dir, up_to="education").select("id", encode_category(F.col("education"), lookup).alias("education_code"))
 
 
 
@@ -331,7 +339,7 @@ def make_income_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     Income and year of birth are mean-filled, rows beyond 3 IQR on either are
     removed, and the kept incomes are cut into three equal-width bins.
     """
-    current = read_current(spark, tables_dir, materialized=True)
+    current = read_current(spark, tables_dir, materialized=True, up_to="income")
     return _income_labels(spark, tables_dir, current).select("id", F.col("income_class").alias("income"))
 
 
@@ -351,13 +359,13 @@ SELECT id, ((income > lo + 1 * (hi - lo) / 3)::INT + (income > lo + 2 * (hi - lo
 
 def approx_income_quartiles(spark: SparkSession, tables_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Approximate Q1, median and Q3 of current present incomes, each an actual income."""
-    q = approximate_quantiles(read_current(spark, tables_dir), "income", [0.25, 0.5, 0.75], rank_error)
+    q = approximate_quantiles(read_current(spark, tables_dir, up_to="income"), "income", [0.25, 0.5, 0.75], rank_error)
     return spark.createDataFrame([tuple(q)], "q1 double, median double, q3 double")
 
 
 def approx_iqr_flags(spark: SparkSession, tables_dir: str, rank_error: float = 0.001) -> DataFrame:
     """iqr_flags with quartiles from a fixed-size sketch (one pass, no exact ranking)."""
-    current = read_current(spark, tables_dir, materialized=True)
+    current = read_current(spark, tables_dir, materialized=True, up_to="income")
     quarts = {}
     for c in ("income", "year_birth"):
         q1, q3 = approximate_quantiles(current, c, [0.25, 0.75], rank_error)
@@ -372,7 +380,7 @@ def approx_shopper_distinct_counts(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_equal_frequency_bins(spark: SparkSession, tables_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Three income bins of about equal size, cut at approximate 1/3 and 2/3 quantiles."""
-    current = read_current(spark, tables_dir, materialized=True)
+    current = read_current(spark, tables_dir, materialized=True, up_to="income")
     cut_1, cut_2 = approximate_quantiles(current, "income", [1 / 3, 2 / 3], rank_error)
     cuts = [] if cut_1 is None else [cut_1, cut_2]
     return current.select(

@@ -1,5 +1,8 @@
 """Physical plans: no row-at-a-time Python, map-side combining before shuffles, pruned scans."""
 
+import re
+
+from custlens.operators import trees
 from custlens.operators.current import latest_per_key
 from custlens.plans import evaluation_jobs, feed_jobs, sample_jobs
 from custlens.sources.tables import read_table
@@ -38,3 +41,17 @@ def test_core_jobs_stay_in_the_jvm(spark, small):
 def test_balance_has_no_single_partition_window(spark, small):
     plan = _plan(sample_jobs.balance_classes(spark, small))
     assert "Window" not in plan and "SinglePartition" not in plan
+
+
+def test_income_jobs_read_no_column_after_income(spark, small):
+    plan = _plan(feed_jobs.read_current(spark, small, up_to="income"))
+    scanned = next(line for line in plan.splitlines() if "FileScan" in line)
+    columns = re.search(r"FileScan parquet \[(.*?)\]", scanned).group(1)
+    assert re.sub(r"#\d+L?", "", columns) == "id,year_birth,education,marital_status,income,loaded_at"
+
+
+def test_forest_votes_need_no_python(spark):
+    rows = spark.range(60).selectExpr("cast(id % 3 as int) as label", "cast(id % 7 as double) as a", "cast(id as double) as b")
+    data = trees.assemble(rows, ["a", "b"], "label")
+    plan = _plan(trees.forest_votes(trees.fit_forest(data, num_trees=3), data, ["a", "b"]))
+    assert "Python" not in plan and "from_json" not in plan
