@@ -9,6 +9,7 @@ import duckdb
 TABLES = [
     "shoppers", "income_classes", "segment_features", "model_scores",
     "segment_assignments", "segment_campaigns", "category_orders",
+    "orders", "lineitem", "part",
 ]
 
 

@@ -6,6 +6,7 @@ from custlens.plans import cluster_jobs as cj
 from custlens.plans import evaluation_jobs as ej
 from custlens.plans import monitoring_jobs as mj
 from custlens.plans import feed_jobs as fj
+from custlens.plans import history_jobs, order_jobs, rule_jobs
 from custlens.plans import prepare_jobs as pj
 from custlens.plans import sample_jobs as sj
 from tests.conftest import tables
@@ -66,6 +67,9 @@ CASES = [
     (mj.feature_correlations, mj.FEATURE_CORRELATIONS_SQL, ["feature_a", "feature_b"]),
     (mj.feature_drift_report, mj.FEATURE_DRIFT_REPORT_SQL, ["month", "feature"]),
     (cj.clustering_agreement, cj.CLUSTERING_AGREEMENT_SQL, ["algorithm_a", "algorithm_b"]),
+    (history_jobs.shopper_history, history_jobs.SHOPPER_HISTORY_SQL, ["id", "valid_from"]),
+    (order_jobs.customer_table_from_orders, order_jobs.CUSTOMER_TABLE_FROM_ORDERS_SQL, "customer_id"),
+    (rule_jobs.income_rules, rule_jobs.INCOME_RULES_SQL, ["traits", "income"]),
 ]
 
 
