@@ -204,7 +204,7 @@ def _auc_from_points(points: DataFrame, keys, buckets: int) -> DataFrame:
     cum = _with_running_sums(points, keys, buckets)
     area = F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos")))
     return cum.groupBy(*keys).agg(
-        (area / (2.0 * F.sum("pos").cast("double") * F.sum("neg").cast("double"))).alias("_area"),
+        F.try_divide(area, 2.0 * F.sum("pos").cast("double") * F.sum("neg").cast("double")).alias("_area"),
         F.sum("pos").alias("n_pos"),
         F.sum("neg").alias("n_neg"),
     )

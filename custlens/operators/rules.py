@@ -22,14 +22,24 @@ MIN_SUPPORT_PERCENT = 1
 MIN_CONFIDENCE_PERCENT = 50
 MIN_GAIN_PERCENT = 5
 
+_PLACE_BITS = 10
+_TRAIT_BITS = 20
 
-def bin_wide_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Integer `columns` with those of over `MAX_VALUES` distinct values cut into `BINS` bins of equal width."""
+
+def traits_of(df: DataFrame, columns: list[str]) -> tuple[DataFrame, dict[str, list[int]]]:
+    """Integer `columns` with few values each, and these values.
+
+    Columns with over `MAX_VALUES` distinct values are cut into `BINS` bins of
+    equal width; nulls are no values.
+    """
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in columns]))
-    values = df.select(pairs.alias("pair")).select("pair.*").where("value is not null").distinct()
+    values = materialize(df.select(pairs.alias("pair")).select("pair.*").where("value is not null").distinct(), "values")
     found = values.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
     wide = {row["name"]: equal_width_cuts(row["low"], row["high"], BINS) for row in found.where(F.col("n") > MAX_VALUES).collect()}
-    return df.withColumns({name: cuts_below(F.col(name), cuts) for name, cuts in wide.items()})
+    domains = {name: list(range(BINS)) for name in wide}
+    for row in values.where(~F.col("name").isin(list(wide))).orderBy("name", "value").collect():
+        domains.setdefault(row["name"], []).append(row["value"])
+    return df.withColumns({name: cuts_below(F.col(name), cuts) for name, cuts in wide.items()}), domains
 
 
 def _exact(value: str | Column) -> Column:
@@ -37,29 +47,44 @@ def _exact(value: str | Column) -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("decimal(17,0)")
 
 
-def trait_counts(df: DataFrame, columns: list[str], label: str) -> DataFrame:
-    """Rows by combination of up to `MAX_TRAITS` traits and class: traits (array), label, n_class, and n over all classes."""
-    columns = sorted(columns)
+def trait_counts(df: DataFrame, domains: dict[str, list[int]], label: str) -> DataFrame:
+    """Rows by combination of up to `MAX_TRAITS` traits and class: traits (array), label, n_class, and n over all classes.
+
+    Traits are numbered, and the numbers of a combination packed into one, so
+    that counting handles plain numbers.
+    """
+    columns = sorted(domains)
+    names, numbers = [""], []
+    for column in columns:
+        place = F.array_position(F.lit(domains[column]), F.col(column))
+        numbers.append(F.when(F.col(column).isNotNull(), place + (len(names) - 1)))
+        names += [f"{column}={value}" for value in domains[column]]
+    # Place 0 stands for no further trait.
+    numbers.insert(0, F.lit(0).cast("long"))
+    places = [
+        sum((place + 1) << (_PLACE_BITS * turn) for turn, place in enumerate(some))
+        for size in range(1, MAX_TRAITS + 1)
+        for some in combinations(range(len(columns)), size)
+    ]
     alike = df.groupBy(*columns, label).agg(F.count(F.lit(1)).alias("n_class"))
-    places = [list(some) for size in range(1, MAX_TRAITS + 1) for some in combinations(range(len(columns)), size)]
-    values = alike.select(F.array(*columns).alias("values"), label, "n_class")
-    chosen = values.select("values", label, "n_class", F.explode(F.lit(places)).alias("places"))
-    at = [F.get("places", F.lit(place)) for place in range(MAX_TRAITS)]
-    keys = {f"column_{place}": at[place] for place in range(MAX_TRAITS)}
-    keys |= {f"value_{place}": F.get("values", at[place]) for place in range(MAX_TRAITS)}
-    known = F.forall("places", lambda place: F.get("values", place).isNotNull())
+    # These rows are small but each takes part in many combinations, so their tasks must not be merged by size.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chosen = alike.select(F.array(*numbers).alias("numbers"), label, "n_class").repartition(tasks, "numbers")
+    chosen = chosen.select("*", F.explode(F.lit(places)).alias("places"))
+
+    def part(value: str, turn: int, bits: int) -> Column:
+        return F.shiftright(value, bits * turn).bitwiseAND((1 << bits) - 1).cast("int")
+
+    packed = [F.shiftleft(F.get("numbers", part("places", turn, _PLACE_BITS)), _TRAIT_BITS * turn) for turn in range(MAX_TRAITS)]
     counts = (
-        chosen.where(known).select(label, "n_class", *[value.alias(name) for name, value in keys.items()])
-        .groupBy(*keys, label)
+        chosen.select(sum(packed[1:], packed[0]).alias("packed"), label, "n_class")
+        .where("packed is not null")
+        .groupBy("packed", label)
         .agg(F.sum("n_class").alias("n_class"))
     )
-    names = F.lit(columns)
-    traits = [
-        F.concat(F.get(names, F.col(f"column_{place}")), F.lit("="), F.col(f"value_{place}")) for place in range(MAX_TRAITS)
-    ]
-    counts = counts.select(F.array_compact(F.array(*traits)).alias("traits"), label, "n_class")
-    totals = counts.groupBy("traits").agg(F.sum("n_class").alias("n"))
-    return counts.join(totals, "traits")
+    totals = counts.groupBy("packed").agg(F.sum("n_class").alias("n"))
+    traits = F.array(*[F.get(F.lit(names), part("packed", turn, _TRAIT_BITS)) for turn in range(MAX_TRAITS)])
+    return counts.join(totals, "packed").select(F.array_remove(traits, "").alias("traits"), label, "n_class", "n")
 
 
 def class_rules(df: DataFrame, columns: list[str], label: str) -> DataFrame:
@@ -74,7 +99,7 @@ def class_rules(df: DataFrame, columns: list[str], label: str) -> DataFrame:
     df = df.where(F.col(label).isNotNull())
     shares = df.groupBy(label).agg(F.count(F.lit(1)).alias("class_rows"))
     total = shares.agg(F.sum("class_rows")).first()[0] or 0
-    counts = trait_counts(bin_wide_columns(df, columns), columns, label)
+    counts = trait_counts(*traits_of(df, columns), label)
     # Fewer traits fit more rows, so the simpler rules of a frequent one are frequent too.
     frequent = materialize(counts.where(100 * F.col("n_class") >= MIN_SUPPORT_PERCENT * total), "trait_counts")
 

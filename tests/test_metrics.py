@@ -149,3 +149,10 @@ def test_approximate_area_of_concentrated_scores(spark):
     df = spark.createDataFrame(rows, "label int, probability array<double>")
     areas = {r["class"]: r["auc"] for r in metrics.approx_roc_auc(df, classes=(0, 1)).collect()}
     assert areas == {0: pytest.approx(1.0, abs=0.005), 1: pytest.approx(1.0, abs=0.005)}
+
+
+def test_roc_area_is_null_where_a_class_is_missing_or_alone(spark):
+    rows = spark.createDataFrame([("a", 0, [0.7, 0.3]), ("a", 0, [0.4, 0.6]), ("b", 1, [0.2, 0.8])], "m string, label int, probability array<double>")
+    assert {tuple(row) for row in metrics.roc_auc(rows, by=["m"], classes=(0, 1)).collect()} == {
+        (name, place, None) for name in "ab" for place in (0, 1)
+    }
