@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -63,6 +64,27 @@ def test_remove_repeats_keeps_rows_and_columns(spark):
     assert suffix_dedup.remove_repeats(frame.limit(0)).count() == 0
 
 
+def test_windows_around_a_common_anchor_take_little_memory(monkeypatch):
+    rng = np.random.default_rng(3)
+    size, texts = 92, 10_000
+    # Made-up texts: groups of ten differ in one byte only, and all hold the same anchor.
+    data = np.repeat(rng.integers(97, 123, (texts // 10, size), dtype=np.uint8), 10, axis=0)
+    data[:, 42:50] = np.frombuffer(b"the same", np.uint8)
+    data[np.arange(texts), rng.choice([0, size - 1], texts)] = rng.integers(97, 123, texts)
+    pieces = (data.reshape(-1), rng.permutation(texts), np.full(texts, size), np.full(texts, 42))
+    tracemalloc.start()
+    found = suffix_dedup._repeats(*pieces)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * data.size
+    monkeypatch.setattr(suffix_dedup, "_WINDOWS_AT_ONCE", 50)
+    some = [part[: 500 * size] if number == 0 else part[:500] for number, part in enumerate(pieces)]
+    in_blocks = suffix_dedup._repeats(*some)
+    monkeypatch.undo()
+    assert all(np.array_equal(a, b) for a, b in zip(in_blocks, suffix_dedup._repeats(*some), strict=True))
+    assert len(found[0]) > texts // 2
+
+
 def test_suffix_sort_orders_groups():
     rng = np.random.default_rng(6)
     data = rng.integers(97, 99, 4000).astype(np.uint8)
