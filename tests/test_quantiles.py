@@ -77,3 +77,13 @@ def test_approximate_quantiles_within_rank_error(spark):
     for p, v in zip((0.25, 0.5, 0.75), q):
         rank = ordered.index(v) + 1
         assert abs(rank - p * len(values)) <= 0.001 * len(values)
+
+
+def test_order_statistics_gather_no_sketches(spark, monkeypatch):
+    plans = []
+    collect = DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda df: plans.append(df._jdf.queryExecution().toString()) or collect(df))
+    values = [1e300, -5.0, float("inf"), 0.25, 0.5, 0.5]
+    got = quantiles.order_statistics(_values(spark, values), "v", [(None, r) for r in range(1, 7)], accuracy=2)
+    assert got == {(None, r): v for r, v in enumerate(sorted(values), start=1)}
+    assert plans and not any("percentile" in plan for plan in plans)
