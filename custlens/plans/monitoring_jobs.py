@@ -1,8 +1,11 @@
 """How shopper attributes relate to each other, and how they change over time."""
 
+from collections.abc import Iterator
 from datetime import datetime
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ FEATURES = [c for c in SHOPPER_NUMERIC_COLUMNS if c != "id"]
 # Records loaded before this time are those the scoring model was prepared on.
 BASELINE_END = datetime(2024, 7, 1)
 LEAST_SHARE = 0.0001
+# Two columns by number, then over the rows that hold both: rows, sums of values and products, and ranges.
+PAIR = ["first", "second"]
+PAIR_SUMS = [*PAIR, "n", "a", "b", "aa", "bb", "ab", "low_a", "high_a", "low_b", "high_b"]
 
 
 def _value(column: str) -> Column:
@@ -25,26 +31,57 @@ def _value(column: str) -> Column:
 def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson's coefficient of every two columns over the rows that hold both.
 
-    Each row becomes one row per pair, which partial aggregation reduces to the
-    number of pairs before anything is shuffled. The coefficient is null where
-    a column has a single value. An empty table has no pairs.
+    Each task reduces its rows to the sums of every pair by products of whole
+    blocks, so only a few numbers per pair are shuffled. Values are taken
+    relative to their column's mean, which keeps the sums precise. The
+    coefficient is null where a column has a single value. An empty table has
+    no pairs.
     """
-    pairs = [
-        F.struct(
-            F.lit(a).alias("feature_a"),
-            F.lit(b).alias("feature_b"),
-            F.when(_value(b).isNotNull(), _value(a)).alias("a"),
-            F.when(_value(a).isNotNull(), _value(b)).alias("b"),
-        )
-        for a, b in combinations(sorted(columns), 2)
-    ]
-    moments = df.select(F.inline(F.array(*pairs))).groupBy("feature_a", "feature_b").agg(
-        F.count("a").alias("n"),
-        F.covar_pop("a", "b").alias("common"),
-        (F.stddev_pop("a") * F.stddev_pop("b")).alias("spread"),
+    columns = sorted(columns)
+    values = df.select(*[_value(c).alias(c) for c in columns])
+    means = [mean or 0.0 for mean in values.agg(*[F.avg(c) for c in columns]).first()]
+    first, second = np.triu_indices(len(columns), 1)
+
+    def pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shape = (len(columns), len(columns))
+        # Over the rows that hold both columns: their number, and of the first one the sums, least and greatest value.
+        n, total, squares, products = (np.zeros(shape) for _ in range(4))
+        least, most = np.full(shape, np.inf), np.full(shape, -np.inf)
+        seen = 0
+        for batch in batches:
+            rows = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]).astype(float)
+            held = ~np.isnan(rows)
+            centred = np.where(held, rows - means, 0.0)
+            n += held.T.astype(float) @ held
+            total += centred.T @ held
+            squares += (centred * centred).T @ held
+            products += centred.T @ centred
+            low, high = np.where(held, rows, np.inf), np.where(held, rows, -np.inf)
+            for other in range(len(columns)):
+                some = held[:, other]
+                least[:, other] = np.minimum(least[:, other], low[some].min(axis=0, initial=np.inf))
+                most[:, other] = np.maximum(most[:, other], high[some].max(axis=0, initial=-np.inf))
+            seen += batch.num_rows
+        a, b = (first, second), (second, first)
+        sums = [n[a], total[a], total[b], squares[a], squares[b], products[a], least[a], most[a], least[b], most[b]]
+        if seen:
+            yield pa.RecordBatch.from_arrays([pa.array(values) for values in (first, second, *sums)], PAIR_SUMS)
+
+    pairs = values.mapInArrow(pair_sums, ", ".join(f"{name} {'long' if name in PAIR else 'double'}" for name in PAIR_SUMS))
+    extremes = {"low_a": F.min, "high_a": F.max, "low_b": F.min, "high_b": F.max}
+    moments = pairs.groupBy(*PAIR).agg(*[extremes.get(name, F.sum)(name).alias(name) for name in PAIR_SUMS[len(PAIR) :]])
+    n = F.nullif("n", F.lit(0.0))
+    common = F.col("ab") - F.col("a") * F.col("b") / n
+    spread = F.sqrt(F.col("aa") - F.col("a") * F.col("a") / n) * F.sqrt(F.col("bb") - F.col("b") * F.col("b") / n)
+    varies = (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b")) & (spread > 0)
+    ratio = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), common / F.nullif(spread, F.lit(0.0))))
+    names = F.array(*map(F.lit, columns))
+    return moments.select(
+        F.get(names, "first").alias("feature_a"),
+        F.get(names, "second").alias("feature_b"),
+        F.col("n").cast("bigint").alias("n"),
+        F.when(varies, ratio).alias("correlation"),
     )
-    ratio = F.when(F.col("spread") > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("common") / F.col("spread"))))
-    return moments.select("feature_a", "feature_b", "n", ratio.alias("correlation"))
 
 
 def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from custlens.operators import quantiles
 from custlens.operators.prepare import iqr_bounds, iqr_flags, quartiles
+from custlens.plans import monitoring_jobs
 
 
 def _values(spark, values, groups=None):
@@ -87,3 +88,12 @@ def test_order_statistics_gather_no_sketches(spark, monkeypatch):
     got = quantiles.order_statistics(_values(spark, values), "v", [(None, r) for r in range(1, 7)], accuracy=2)
     assert got == {(None, r): v for r, v in enumerate(sorted(values), start=1)}
     assert plans and not any("percentile" in plan for plan in plans)
+
+
+def test_correlations_make_no_row_per_pair(spark):
+    rows = [(1.0, 2.0, 7.1), (2.0, 4.5, 7.1), (4.0, None, 7.1), (None, 1.0, 7.1), (5.0, 9.0, 7.1)]
+    found = monitoring_jobs.correlations(spark.createDataFrame(rows, "b double, a double, c double"), ["a", "b", "c"])
+    result = {(row["feature_a"], row["feature_b"]): (row["n"], row["correlation"]) for row in found.collect()}
+    assert result[("a", "b")] == (3, pytest.approx(np.corrcoef([2.0, 4.5, 9.0], [1.0, 2.0, 5.0])[0, 1]))
+    assert result[("a", "c")] == result[("b", "c")] == (4, None)
+    assert "Generate" not in found._jdf.queryExecution().toString()
