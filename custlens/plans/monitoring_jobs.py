@@ -109,16 +109,14 @@ FROM kept WHERE {a} IS NOT NULL AND {b} IS NOT NULL"""
 )
 
 
-def _decile_cuts(baseline: DataFrame, features: list[str]) -> dict[str, list[float]]:
-    """Distinct deciles of each feature's present values, each a value of the feature."""
-    values = baseline.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), _value(c).alias("value")) for c in features]))
-    )
-    sizes = group_sizes(values, "value", features, by="feature")
+def _decile_cuts(counts: DataFrame, features: int) -> list[list[float]]:
+    """Distinct deciles of the present values of each feature, given how often each value occurs."""
+    sizes = group_sizes(counts, "value", range(features), by="feature", weight="n")
     # The smallest rank that covers j tenths of the values.
-    ranks = {c: [(j * sizes[c] + 9) // 10 for j in range(1, 10)] if sizes[c] else [] for c in features}
-    found = order_statistics(values, "value", [(c, r) for c in features for r in ranks[c]], by="feature", sizes=sizes)
-    return {c: sorted({found[(c, r)] for r in ranks[c]}) for c in features}
+    ranks = [[(j * sizes[c] + 9) // 10 for j in range(1, 10)] if sizes[c] else [] for c in range(features)]
+    targets = [(c, r) for c, some in enumerate(ranks) for r in some]
+    found = order_statistics(counts, "value", targets, by="feature", sizes=sizes, weight="n")
+    return [sorted({found[(c, r)] for r in some}) for c, some in enumerate(ranks)]
 
 
 def drift(current: DataFrame, features: list[str], baseline_end: datetime) -> DataFrame:
@@ -126,24 +124,30 @@ def drift(current: DataFrame, features: list[str], baseline_end: datetime) -> Da
 
     Values are binned at the baseline's deciles; missing ones have a bin of
     their own. Records without a load time count nowhere. Without a baseline
-    the index is null.
+    the index is null. The records are read once, to count equal values; bins
+    and shares come from these counts.
     """
     current = current.where(F.col("loaded_at").isNotNull())
     is_baseline = F.col("loaded_at") < F.lit(baseline_end)
-    cuts = _decile_cuts(current.where(is_baseline), features)
-
-    def bin_of(column: str) -> Column:
-        above = sum((F.when(_value(column) > cut, 1).otherwise(0) for cut in cuts[column]), F.lit(0))
-        return F.when(_value(column).isNull(), -1).otherwise(above)
-
-    binned = current.select(
-        F.when(~is_baseline, F.trunc(F.to_date("loaded_at"), "month")).alias("month"),
-        F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), bin_of(c).alias("bin")) for c in features])),
+    month = F.when(~is_baseline, F.trunc(F.to_date("loaded_at"), "month")).alias("month")
+    values = current.select(month, F.posexplode(F.array(*map(_value, features))).alias("feature", "value"))
+    occurring = materialize(values.groupBy("month", "feature", "value").agg(F.count(F.lit(1)).alias("n")), "value_counts")
+    cuts = _decile_cuts(occurring.where("month IS NULL"), len(features))
+
+    own_cuts = F.get(F.array(*[F.array(*map(F.lit, some)).cast("array<double>") for some in cuts]), F.col("feature"))
+    above = F.size(F.filter(own_cuts, lambda cut: F.col("value") > cut))
+    binned = occurring.select(
+        "month",
+        F.get(F.array(*map(F.lit, features)), F.col("feature")).alias("feature"),
+        F.when(F.col("value").isNull(), -1).otherwise(above).alias("bin"),
+        "n",
     )
-    shares = [F.greatest(F.count_if(F.col("bin") == k) / F.count(F.lit(1)), F.lit(LEAST_SHARE)) for k in range(-1, 10)]
+    total = F.sum("n")
+    shares = [
+        F.greatest(F.sum(F.when(F.col("bin") == k, F.col("n")).otherwise(0)) / total, F.lit(LEAST_SHARE)) for k in range(-1, 10)
+    ]
     counted = materialize(
-        binned.groupBy("month", "feature").agg(F.count(F.lit(1)).alias("n_rows"), F.array(*shares).alias("shares")),
-        "feature_shares",
+        binned.groupBy("month", "feature").agg(total.alias("n_rows"), F.array(*shares).alias("shares")), "feature_shares"
     )
     before = counted.where("month IS NULL").select("feature", F.col("shares").alias("before"))
     terms = F.zip_with("shares", "before", lambda m, b: (m - b) * F.ln(m / b))

@@ -97,3 +97,10 @@ def test_correlations_make_no_row_per_pair(spark):
     assert result[("a", "b")] == (3, pytest.approx(np.corrcoef([2.0, 4.5, 9.0], [1.0, 2.0, 5.0])[0, 1]))
     assert result[("a", "c")] == result[("b", "c")] == (4, None)
     assert "Generate" not in found._jdf.queryExecution().toString()
+
+
+def test_order_statistics_of_counted_values(spark):
+    counted = spark.createDataFrame([(0, 5.0, 3), (0, 1.5, 2), (0, None, 9), (1, 2.0, 4)], "g int, v double, n long")
+    assert quantiles.group_sizes(counted, "v", [0, 1, 2], by="g", weight="n") == {0: 5, 1: 4, 2: 0}
+    got = quantiles.order_statistics(counted, "v", [(0, 2), (0, 3), (1, 4)], by="g", weight="n")
+    assert got == {(0, 2): 1.5, (0, 3): 5.0, (1, 4): 2.0}
