@@ -85,6 +85,33 @@ def test_windows_around_a_common_anchor_take_little_memory(monkeypatch):
     assert len(found[0]) > texts // 2
 
 
+def test_memory_does_not_follow_the_windows_of_one_anchor(monkeypatch):
+    rng = np.random.default_rng(4)
+    size, texts = 92, 40_000
+    # Made-up texts: pairs differ in one byte only, and all hold the same anchor.
+    data = np.repeat(rng.integers(97, 123, (texts // 2, size), dtype=np.uint8), 2, axis=0)
+    data[:, 42:50] = np.frombuffer(b"the same", np.uint8)
+    data[np.arange(texts), rng.integers(0, size, texts)] = 65
+    data, doc_ids, sizes, anchors = data.reshape(-1), rng.permutation(texts), np.full(texts, size), np.full(texts, 42)
+
+    def covered(shares):
+        tracemalloc.start()
+        marks = np.zeros((texts, size), bool)
+        for shared in shares:
+            for piece, low, high in zip(*shared, strict=True):
+                marks[piece, low:high] = True
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return marks, peak - marks.size
+
+    whole, _ = covered([suffix_dedup._repeats(data, doc_ids, sizes, anchors)])
+    monkeypatch.setattr(suffix_dedup, "_SHARE_BYTES", 1 << 16)
+    begins = np.arange(texts) * size
+    in_shares, peak = covered(suffix_dedup._repeats_in_shares(data, doc_ids, begins, sizes, anchors))
+    assert whole.any() and np.array_equal(whole, in_shares)
+    assert peak < 8 * data.size
+
+
 def test_suffix_sort_orders_groups():
     rng = np.random.default_rng(6)
     data = rng.integers(97, 99, 4000).astype(np.uint8)
