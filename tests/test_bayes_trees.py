@@ -8,7 +8,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from custlens.operators import trees
+from custlens.operators import trees, tuning
 from custlens.operators.bayes import fit_naive_bayes, fold_models
 
 
@@ -110,3 +110,32 @@ def test_ablation_predictions_equal_refitted_models(spark):
         model = model_from_sums(sums, features, 1.0, keep)
         expected = df.select(model.predict().alias("p")).collect()
         assert [r[f"p{i}"] for r in got] == [r["p"] for r in expected]
+
+
+def test_cut_trees_equal_shallow_fits(spark):
+    rng = random.Random(11)
+    points = [(i, rng.gauss(0, 1), rng.gauss(0, 1), rng.random()) for i in range(600)]
+    rows = [(i, a, b, c, int(a * b > 0) + int(c + rng.gauss(0, 0.3) > 0.7)) for i, a, b, c in points]
+    data = trees.assemble(spark.createDataFrame(rows, "id int, a double, b double, c double, y int"), ["a", "b", "c"], "y")
+
+    def predicted(df):
+        return [row["prediction"] for row in df.orderBy("id").collect()]
+
+    forests = {depth: trees.fit_forest(data, num_trees=7, max_depth=depth) for depth in (3, 8)}
+    cut = predicted(trees.forest_votes(forests[8], data, ["a", "b", "c"], max_depth=3))
+    assert cut == predicted(trees.forest_votes(forests[3], data, ["a", "b", "c"]))
+    assert cut != predicted(trees.forest_votes(forests[8], data, ["a", "b", "c"]))
+    single = {depth: trees.fit_tree(data, max_depth=depth, impurity="entropy") for depth in (3, 8)}
+    assert predicted(trees.tree_predict(single[8], data, max_depth=3)) == predicted(trees.tree_predict(single[3], data))
+
+
+def test_only_the_deepest_of_like_candidates_is_fitted(spark):
+    data = spark.range(40).selectExpr("id", "cast(id % 2 as int) y", "cast(id % 4 as int) fold")
+    grid, fitted = tuning.param_grid(size=[1, 2], max_depth=[5, 10]), []
+
+    def predict(model, df, max_depth=None):
+        return df.withColumn("prediction", F.lit(int((max_depth or model["max_depth"]) == 5)))
+
+    scores = tuning.cross_validate(data, "y", "fold", grid, lambda _, params: fitted.append(params) or params, predict)
+    assert len(scores.collect()) == 16
+    assert sorted(p["size"] for p in fitted) == [1] * 4 + [2] * 4 and {p["max_depth"] for p in fitted} == {10}
