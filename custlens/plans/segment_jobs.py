@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.operators import cluster as ops
+from custlens.operators import sampling
 from custlens.operators.prepare import FILLED_INT_COLUMNS, PreparationStats, apply_preparation, fit_preparation
 from custlens.operators.quantiles import present
-from custlens.plans.cluster_jobs import CONFIGS, assembled, drop_constant, fit_clustering
+from custlens.plans.cluster_jobs import CONFIGS, KEY, assembled, drop_constant, fit_clustering
 from custlens.plans.feed_jobs import category_lookups, read_current
 from custlens.session import job_path, latest_version, materialize, new_version, publish_version
 from custlens.sources.schemas import CLUSTERING_FEATURES, SPEND_COLUMNS
@@ -106,6 +107,7 @@ def segment_shoppers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = fit_preparation(current, lookups)
     records = current.withColumn("own_income", present(F.col("income")))
     prepared = materialize(apply_preparation(records, stats, lookups, task="clustering", carry=["own_income"]), "prepared")
+    prepared = sampling.even_parts(prepared, "id")
 
     varying = drop_constant(prepared, CLUSTERING_FEATURES)
     fitted = {}
@@ -188,7 +190,7 @@ def choose_cluster_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     The count with the greatest silhouette is marked as chosen (the smallest on
     ties). All nine assignments are made and scored together.
     """
-    data = assembled(spark, tables_dir)
+    data = sampling.even_parts(assembled(spark, tables_dir), KEY)
 
     def fit(k: int) -> Segmenter:
         return Segmenter("bisecting", BisectingKMeans(k=k, seed=123).fit(data), CLUSTERING_FEATURES, list(range(k)))

@@ -56,3 +56,12 @@ def test_single_row_class_and_empty_class(spark):
         sampling.balance_classes(df, "income", classes=[0, 1, 2])
     m = sampling.min_class_size(df, "income", (0, 1, 2)).first()
     assert (m["min_size"], m["smallest_class"]) == (0, 2)
+
+
+def test_even_parts_are_bounded_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "ROWS_PER_PART", 100)
+    rows = spark.range(1000).coalesce(1)
+    parts = sampling.even_parts(rows, "id").rdd.glom().map(lambda part: [row["id"] for row in part]).collect()
+    assert len(parts) == 10 and max(map(len, parts)) < 200
+    assert all(part == sorted(part) for part in parts) and sorted(sum(parts, [])) == list(range(1000))
+    assert sampling.even_parts(rows.limit(150), "id").rdd.getNumPartitions() == 1
