@@ -139,3 +139,17 @@ def test_only_the_deepest_of_like_candidates_is_fitted(spark):
     scores = tuning.cross_validate(data, "y", "fold", grid, lambda _, params: fitted.append(params) or params, predict)
     assert len(scores.collect()) == 16
     assert sorted(p["size"] for p in fitted) == [1] * 4 + [2] * 4 and {p["max_depth"] for p in fitted} == {10}
+
+
+def test_no_job_holds_the_models_of_several_folds(spark):
+    data = spark.range(40).selectExpr("id", "cast(id % 2 as int) y", "cast(id % 4 as int) fold")
+    grid = tuning.param_grid(size=[1, 2], max_depth=[5, 10])
+
+    def predict(model, df, max_depth=None):
+        return df.withColumn("prediction", F.lit(int((max_depth or model["max_depth"]) == 5)))
+
+    scores = tuning.cross_validate(data, "y", "fold", grid, lambda _, params: params, predict)
+    assert "Union" not in scores._jdf.queryExecution().analyzed().toString()
+    assert {(row["candidate"], row["fold"]): row["accuracy"] for row in scores.collect()} == {
+        (c, f): float((c % 2 == 0) == (f % 2 == 1)) for c in range(4) for f in range(4)
+    }
