@@ -8,8 +8,7 @@ step. Later jobs load the latest version and never fit anything again.
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, GaussianMixtureModel, KMeansModel
 from pyspark.ml.feature import VectorAssembler
@@ -22,13 +21,12 @@ from custlens.operators.prepare import FILLED_INT_COLUMNS, PreparationStats, app
 from custlens.operators.quantiles import present
 from custlens.plans.cluster_jobs import CONFIGS, KEY, assembled, drop_constant, fit_clustering
 from custlens.plans.feed_jobs import category_lookups, read_current
-from custlens.session import job_path, latest_version, materialize, new_version, publish_version
+from custlens.session import fresh_path, job_path, latest_version, materialize, new_version, publish_version
 from custlens.sources.schemas import CLUSTERING_FEATURES, SPEND_COLUMNS
 from custlens.sources.tables import read_table
 
 MODEL_KINDS = {"bisecting": BisectingKMeansModel, "kmeans": KMeansModel, "mixture": GaussianMixtureModel}
 CLUSTER_COUNTS = range(2, 11)
-FITS_AT_ONCE = 4
 
 
 @dataclass
@@ -63,10 +61,19 @@ class Segmenter:
 
 
 def compare(segmenters: dict, rows: DataFrame, features: list[str]) -> DataFrame:
-    """Scores of several clusterings of the same rows, all from one assignment pass: `name`, then the scores."""
-    for place, segmenter in enumerate(segmenters.values()):
-        rows = segmenter.assign(rows, f"_cluster_{place}")
-    found = [F.struct(F.lit(name).alias("name"), F.col(f"_cluster_{place}").alias("cluster")) for place, name in enumerate(segmenters)]
+    """Scores of several clusterings of the same rows, all from one assignment pass: `name`, then the scores.
+
+    Segmenters that number the clusters of one model differently share its assignment.
+    """
+    columns: dict[int, str] = {}
+    found = []
+    for name, segmenter in segmenters.items():
+        column = columns.get(id(segmenter.model))
+        if column is None:
+            column = columns[id(segmenter.model)] = f"_found_{len(columns)}"
+            rows = replace(segmenter, numbers=list(range(len(segmenter.numbers)))).assign(rows, column)
+        number = F.get(F.array(*map(F.lit, segmenter.numbers)), F.col(column))
+        found.append(F.struct(F.lit(name).alias("name"), number.alias("cluster")))
     long = rows.select(*features, F.explode(F.array(*found)).alias("_of")).select("_of.*", *features)
     return ops.clustering_scores(long, features, "cluster", by=["name"])
 
@@ -188,15 +195,21 @@ def choose_cluster_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare two to ten clusters by bisecting k-means: clusters found, cost, silhouette and smallest cluster.
 
     The count with the greatest silhouette is marked as chosen (the smallest on
-    ties). All nine assignments are made and scored together.
+    ties). A fit for many clusters holds those for fewer that make the same
+    splits, so only the others are fitted. All nine assignments are scored together.
     """
     data = sampling.even_parts(assembled(spark, tables_dir), KEY)
-
-    def fit(k: int) -> Segmenter:
-        return Segmenter("bisecting", BisectingKMeans(k=k, seed=123).fit(data), CLUSTERING_FEATURES, list(range(k)))
-
-    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
-        fitted = dict(zip(CLUSTER_COUNTS, pool.map(fit, CLUSTER_COUNTS)))
+    fitted: dict[int, Segmenter] = {}
+    for most in reversed(CLUSTER_COUNTS):
+        if most in fitted:
+            continue
+        model = BisectingKMeans(k=most, seed=123).fit(data)
+        fitted[most] = Segmenter("bisecting", model, CLUSTERING_FEATURES, list(range(most)))
+        nodes = ops.bisection_nodes(model, fresh_path(spark, "intermediate", "bisection"), spark)
+        for k in CLUSTER_COUNTS:
+            numbers = ops.cut_bisection(nodes, k) if k < most and k not in fitted else None
+            if numbers is not None:
+                fitted[k] = replace(fitted[most], numbers=numbers)
     rows = sorted(compare(fitted, data, CLUSTERING_FEATURES).collect(), key=lambda row: row["name"])
     best = max(rows, key=lambda row: (row["silhouette"] is not None, row["silhouette"] or 0, -row["name"]))
     return spark.createDataFrame(

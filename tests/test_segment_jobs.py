@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.sql import functions as F
 
 from custlens.operators.prepare import PreparationStats
@@ -75,3 +76,18 @@ def test_cluster_counts_agree_with_the_single_job(spark, small):
     best = max(row["silhouette"] for row in rows)
     assert next(row for row in rows if row["chosen"])["silhouette"] == best
     assert all(row["cost"] <= rows[0]["cost"] * 1.001 and row["n_clusters"] <= row["k"] for row in rows)
+
+
+def test_fits_for_fewer_clusters_are_read_off_larger_ones(spark, small, monkeypatch):
+    fitted = []
+    fit = BisectingKMeans.fit
+    monkeypatch.setattr(BisectingKMeans, "fit", lambda self, data: fitted.append(self.getK()) or fit(self, data))
+    rows = segment_jobs.choose_cluster_count(spark, small).collect()
+    assert len(fitted) < len(rows) / 2
+
+    data = cluster_jobs.assembled(spark, small)
+    for row in rows:
+        alone = fit(BisectingKMeans(k=row["k"], seed=123), data).summary
+        assert row["n_clusters"] == len([size for size in alone.clusterSizes if size])
+        assert row["smallest_cluster"] == min(alone.clusterSizes)
+        assert math.isclose(row["cost"], alone.trainingCost, rel_tol=0.01)
