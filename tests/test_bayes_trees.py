@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from custlens.operators import trees, tuning
 from custlens.operators.bayes import fit_naive_bayes, fold_models
+from custlens.plans import classifier_jobs
 
 
 def test_smoothing_golden(spark):
@@ -153,3 +154,13 @@ def test_no_job_holds_the_models_of_several_folds(spark):
     assert {(row["candidate"], row["fold"]): row["accuracy"] for row in scores.collect()} == {
         (c, f): float((c % 2 == 0) == (f % 2 == 1)) for c in range(4) for f in range(4)
     }
+
+
+def test_leaky_and_honest_comparison_share_their_rows(spark, small, monkeypatch):
+    made = []
+    prepare = classifier_jobs.tuning_rows
+    monkeypatch.setattr(classifier_jobs, "tuning_rows", lambda *a, **k: made.append(a) or prepare(*a, **k))
+    monkeypatch.setattr(classifier_jobs, "FAMILIES", {"naive_bayes": classifier_jobs.NAIVE_BAYES})
+    rows = classifier_jobs.leaky_classifier_comparison(spark, small).collect()
+    assert [row["family"] for row in rows] == ["naive_bayes"]
+    assert len(made) == 1
